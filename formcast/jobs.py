@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formcast.plans import backtest as bt
 from formcast.plans import features as feat
 from formcast.sources.store import stored
 from formcast.sources.tables import read_games, read_table
@@ -55,3 +56,33 @@ def trailing_form(spark: SparkSession, root: str) -> DataFrame:
 
 def opponent_form(spark: SparkSession, root: str) -> DataFrame:
     return feat.opponent_form(_features(spark, root))
+
+
+def _model_rows(spark: SparkSession, root: str, alpha: float = 0.6) -> DataFrame:
+    return feat.model_rows(_features(spark, root, alpha))
+
+
+def season_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Season-by-season backtest of the one-feature logistic model, written as the fold results table."""
+    result = bt.season_backtest(_model_rows(spark, root))
+    return stored(spark, bt.season_backtest_table(result), "season_backtest")
+
+
+def backtest_summary(spark: SparkSession, root: str) -> DataFrame:
+    return bt.backtest_summary(season_backtest(spark, root))
+
+
+def fold_predictions(spark: SparkSession, root: str) -> DataFrame:
+    return bt.fold_predictions(bt.season_backtest(_model_rows(spark, root)))
+
+
+def backtest_k_sweep(spark: SparkSession, root: str) -> DataFrame:
+    return bt.k_sweep(_model_rows(spark, root))
+
+
+def backtest_train_weeks_sweep(spark: SparkSession, root: str) -> DataFrame:
+    return bt.train_weeks_sweep(_model_rows(spark, root))
+
+
+def walk_forward_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return bt.walk_forward(_model_rows(spark, root))
