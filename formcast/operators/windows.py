@@ -109,3 +109,41 @@ def trailing_means(
     for c in columns:
         out[f"{prefix}{c}"] = F.when(valid, F.avg(F.col(c)).over(w))
     return df.withColumns(out)
+
+
+def ewma_multi(
+    df: DataFrame,
+    columns: list[str],
+    entity: list[str],
+    order: list[Column],
+    alphas: list[float],
+    lagged: bool = True,
+) -> tuple[DataFrame, list[dict[str, str]]]:
+    """Weighted means of ``columns`` for several smoothing factors from one shared history window.
+
+    Returns the frame and, per factor, a mapping from input column to the added column name.
+    """
+    end = -1 if lagged else 0
+    w = group_window(entity, order).rowsBetween(Window.unboundedPreceding, end)
+    valid = _valid(entity)
+    fields = {c: f"f{i}" for i, c in enumerate(columns)}
+    packed = F.struct(*[F.col(c).alias(fields[c]) for c in columns])
+    out = df.withColumn("_history", F.collect_list(packed).over(w))
+    names: list[dict[str, str]] = []
+    added = {}
+    for a, alpha in enumerate(alphas):
+        if not 0.0 < alpha <= 1.0:
+            raise ValueError("alpha must be in (0, 1]")
+        mapping = {}
+        for c in columns:
+            name = f"_ewma{a}_{c}"
+            mapping[c] = name
+            if alpha == 1.0:
+                value = F.element_at(
+                    F.filter(F.transform(F.col("_history"), lambda s: s[fields[c]]), lambda v: v.isNotNull()), -1
+                )
+                added[name] = F.when(valid, value.cast("double"))
+            else:
+                added[name] = F.when(valid, _fold_ewma(F.col("_history"), fields[c], 1.0 - alpha))
+        names.append(mapping)
+    return out.withColumns(added).drop("_history"), names

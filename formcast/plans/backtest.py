@@ -136,12 +136,17 @@ def run_backtest(
     label: str = LABEL,
     impute_validation: bool = False,
     name: str = "backtest",
+    model: str = "logistic",
+    count_used_rows: bool = False,
 ) -> BacktestResult:
     """Run scale, select, fit, predict and score on every fold of ``folded`` at once.
 
     ``folded`` holds the model rows with the fold key columns and ``role``. ``k`` is one number of
     selected features, or a list, in which case ``k`` becomes an extra fold key. With
     ``impute_validation`` a null selected value on a validation row is scored as the training mean.
+    ``model`` is ``logistic`` (predict ``p > 0.5``, AUC on ``p``) or ``least_squares`` (a linear
+    probability model: predict ``s > 0.5``, AUC on ``s``). With ``count_used_rows`` the row counts are
+    those left after rows with a null selected value are removed.
     """
     spark = folded.sparkSession
     keep = ["games_id", *fold_keys, "role", label, *candidates]
@@ -178,26 +183,44 @@ def run_backtest(
     design = stored(
         spark, design.where(complete).select("games_id", *fit_keys, "role", label, *xs), f"{name}_design"
     )
-    fits = linear.fit_logistic(design.where(F.col("role") == "train"), fit_keys, label, width)
+    training = design.where(F.col("role") == "train")
+    if model == "logistic":
+        fits = linear.fit_logistic(training, fit_keys, label, width)
+    elif model == "least_squares":
+        fits = linear.fit_least_squares(training, fit_keys, label, width)
+    else:
+        raise ValueError(f"unknown model {model!r}")
+    fits = stored(spark, fits, f"{name}_fits")
     fit_count = fits.count()
     validation = design.where(F.col("role") == "validation")
     scored = linear.linear_score(validation, fits, fit_keys, width, fit_count)
+    if model == "logistic":
+        probability = linear.sigmoid(F.col("score"))
+        predicted = F.col("score") > 0
+        ranking = probability
+    else:
+        probability = F.col("score")
+        predicted = F.col("score") > 0.5
+        ranking = F.col("score")
     predictions = scored.select(
         "games_id",
         *fit_keys,
         label,
-        linear.sigmoid(F.col("score")).alias("probability"),
-        (F.col("score") > 0).cast("int").alias("predicted"),
+        probability.alias("probability"),
+        predicted.cast("int").alias("predicted"),
+        ranking.alias("_ranking"),
     )
     predictions = stored(spark, predictions, f"{name}_predictions")
     conf = metrics.confusion_metrics(predictions, fit_keys, label, "predicted")
-    auc = metrics.exact_auc(predictions, fit_keys, label, "probability").select(*fit_keys, "roc_auc")
-    counts = base.groupBy(*fold_keys).agg(
+    auc = metrics.exact_auc(predictions, fit_keys, label, "_ranking").select(*fit_keys, "roc_auc")
+    counted = design if count_used_rows else base
+    count_keys = fit_keys if count_used_rows else fold_keys
+    counts = counted.groupBy(*count_keys).agg(
         F.count_if(F.col("role") == "train").alias("training_rows"),
         F.count_if(F.col("role") == "validation").alias("validation_rows"),
     )
     fold_metrics = (
-        folds.join(counts, fold_keys, "left")
+        folds.join(counts, count_keys, "left")
         .join(selection, fit_keys, "left")
         .join(fits.drop("n"), fit_keys, "left")
         .join(conf, fit_keys, "left")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions.columns import ratio_to_percent, weekday_code
 from formcast.operators.versions import GAME_KEY, latest_versions
-from formcast.operators.windows import ewma_columns, group_window, lag_keep_singleton, trailing_means
+from formcast.operators.windows import ewma_columns, ewma_multi, group_window, lag_keep_singleton, trailing_means
 from formcast.sources.tables import GAMES_DOUBLE_COLUMNS, nan_to_null
 
 ENTITY = ["FullTeam", "Season"]
@@ -232,3 +232,31 @@ def opponent_form(features: DataFrame) -> DataFrame:
         "opp_EMA_Spread",
         (F.col("EMA_PF") - F.col("opp_EMA_PA")).alias("edge_PF"),
     )
+
+
+def model_rows_for_alphas(current: DataFrame, alphas: list[float]) -> DataFrame:
+    """Model rows rebuilt for each smoothing factor, stacked with an ``alpha`` column.
+
+    All factors share one window over the team-season history; the rows kept (those with all 12 lagged
+    inputs present) are the same for every factor.
+    """
+    rows = _in_group(nan_to_null(current, GAMES_DOUBLE_COLUMNS))
+    lag_frame = group_window(ENTITY, week_order()).rowsBetween(Window.unboundedPreceding, -1)
+    complete = F.lit(True)
+    for c in EMA_INPUTS:
+        complete = complete & (F.count(F.col(c)).over(lag_frame) > 0)
+    flagged = rows.withColumn("_complete", complete)
+    means, names = ewma_multi(flagged, EMA_INPUTS, ENTITY, week_order(), alphas, lagged=True)
+    per_alpha = [
+        F.struct(
+            F.lit(float(alpha)).alias("alpha"),
+            *[F.col(names[a][c]).alias(f"EMA_{c}") for c in EMA_INPUTS],
+        )
+        for a, alpha in enumerate(alphas)
+    ]
+    stacked = means.where(F.col("_complete")).select(
+        "games_id", "FullTeam", "Season", "Game_Week", "Result", "Rest", "Spread", F.explode(F.array(*per_alpha)).alias("_a")
+    )
+    return stacked.select(
+        "games_id", "FullTeam", "Season", "Game_Week", "Result", "Rest", "Spread", "_a.*"
+    )
