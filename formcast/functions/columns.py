@@ -60,7 +60,7 @@ def link_kickoff(link: str | Column) -> Column:
     """Kick-off time of a game: 13:00 on the yyyymmdd date that follows '/games/' in its link."""
     digits = F.regexp_extract(_col(link), r"/games/([0-9]{8})", 1)
     stamp = F.try_to_timestamp(F.when(digits != "", F.concat(digits, F.lit("13"))), F.lit("yyyyMMddHH"))
-    return stamp.cast("timestamp_ntz")
+    return stamp
 
 
 def pf_pa_outcome(pf: str | Column = "PF", pa: str | Column = "PA") -> tuple[Column, Column, Column]:

@@ -57,12 +57,12 @@ def season_roles(rows: DataFrame, train_weeks: int = TRAIN_WEEKS) -> DataFrame:
     return rows.withColumn("role", role)
 
 
-def train_cut_roles(rows: DataFrame, cuts: list[int]) -> DataFrame:
-    """Folds (n, Season) for each training cut n: train weeks <= n, validation weeks > n."""
-    exploded = rows.withColumn("n", F.explode(F.array(*[F.lit(int(c)) for c in cuts])))
+def train_cut_roles(rows: DataFrame, cuts: list[int], cut_col: str = "train_weeks") -> DataFrame:
+    """Folds (cut, Season) for each training cut: train weeks <= cut, validation weeks > cut."""
+    exploded = rows.withColumn(cut_col, F.explode(F.array(*[F.lit(int(c)) for c in cuts])))
     week = F.col("Game_Week")
     return exploded.withColumn(
-        "role", F.when(week <= F.col("n"), F.lit("train")).when(week > F.col("n"), F.lit("validation"))
+        "role", F.when(week <= F.col(cut_col), F.lit("train")).when(week > F.col(cut_col), F.lit("validation"))
     )
 
 
@@ -297,9 +297,11 @@ def k_sweep(model_rows: DataFrame, ks: list[int] | None = None) -> DataFrame:
 
 def train_weeks_sweep(model_rows: DataFrame, cuts: list[int] | None = None) -> DataFrame:
     cuts = cuts or list(range(4, 15))
-    result = run_backtest(train_cut_roles(model_rows, cuts), ["n", "Season"], CANDIDATES, 1, name="train_weeks_sweep")
+    result = run_backtest(
+        train_cut_roles(model_rows, cuts), ["train_weeks", "Season"], CANDIDATES, 1, name="train_weeks_sweep"
+    )
     return result.fold_metrics.select(
-        "n",
+        F.col("train_weeks").alias("n"),
         "Season",
         "training_rows",
         "validation_rows",

@@ -96,7 +96,7 @@ def line_movement(lines: DataFrame) -> DataFrame:
 def market_line_as_of(current: DataFrame, lines: DataFrame) -> DataFrame:
     """Each game row with the latest line known (posted and received) before midnight of game day."""
     games = current.select("games_id", "Link", F.col("Tm").alias("_tm"), "Game_Date")
-    cut = F.to_timestamp(F.col("Game_Date")).cast("timestamp_ntz")
+    cut = F.to_timestamp(F.col("Game_Date"))
     candidates = games.join(unique_lines(lines), "Link").where(
         (F.col("posted_at") < cut) & (F.col("received_at") < cut)
     )

@@ -26,7 +26,7 @@ from formcast.sources.store import stored
 from formcast.streaming.games import _latest_rebuild, apply_games, rebuild_team_seasons
 
 RUNS_SCHEMA = T.StructType(
-    [T.StructField("run_id", T.StringType()), T.StructField("watermark", T.TimestampNTZType())]
+    [T.StructField("run_id", T.StringType()), T.StructField("watermark", T.TimestampType())]
 )
 
 

@@ -52,7 +52,7 @@ GAMES_SCHEMA = T.StructType(
         T.StructField("Wind", T.DoubleType()),
         T.StructField("Link", T.StringType()),
         T.StructField("Start_Time", T.StringType()),
-        T.StructField("scraped_at", T.TimestampNTZType()),
+        T.StructField("scraped_at", T.TimestampType()),
     ]
 )
 
@@ -70,8 +70,8 @@ LINE_MOVES_SCHEMA = T.StructType(
         T.StructField("spread", T.DoubleType()),
         T.StructField("total", T.DoubleType()),
         T.StructField("moneyline", T.IntegerType()),
-        T.StructField("posted_at", T.TimestampNTZType()),
-        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("posted_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampType()),
     ]
 )
 
@@ -140,12 +140,17 @@ def _check_against(stored: T.StructType, declared: T.StructType, where: str) ->
     wrong = [
         f"{f.name} is {stored_types[f.name].simpleString()}, declared {f.dataType.simpleString()}"
         for f in declared.fields
-        if stored_types[f.name] != f.dataType
+        if stored_types[f.name] != f.dataType and not _wall_clock(stored_types[f.name], f.dataType)
     ]
     if wrong:
         raise SchemaMismatch(f"{where}: " + "; ".join(wrong))
 
 
+def _wall_clock(stored: T.DataType, declared: T.DataType) -> bool:
+    """A timestamp stored without time zone, declared as a session timestamp."""
+    return isinstance(stored, T.TimestampNTZType) and isinstance(declared, T.TimestampType)
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
@@ -153,11 +158,23 @@ def table_path(root: str, name: str) -> str:
 def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read Parquet at ``path`` with ``schema``, failing on missing or differently typed columns.
 
-    The footer check touches only file metadata; the scan itself reads with the declared schema, so
-    column pruning and filter pushdown still apply to what later steps select.
+    Timestamps stored without a time zone are read as stored and cast to session timestamps, which keeps
+    their wall-clock value in any session time zone. The footer check touches only file metadata; the
+    scan itself reads with the declared schema, so column pruning and filter pushdown still apply to what
+    later steps select.
     """
-    _check_against(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+    stored = spark.read.parquet(path).schema
+    _check_against(stored, schema, path)
+    stored_types = {f.name: f.dataType for f in stored.fields}
+    as_stored = T.StructType(
+        [
+            T.StructField(f.name, stored_types[f.name], f.nullable) if _wall_clock(stored_types[f.name], f.dataType) else f
+            for f in schema.fields
+        ]
+    )
+    df = spark.read.schema(as_stored).parquet(path)
+    casts = {f.name: F.col(f.name).cast(f.dataType) for f in schema.fields if _wall_clock(stored_types[f.name], f.dataType)}
+    return df.withColumns(casts) if casts else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
