@@ -24,9 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Above this many folds the coefficient table is shuffled-joined instead of broadcast.
-BROADCAST_FOLDS_LIMIT = 200_000
-
+from formcast.operators.joins import join_per_fold
 
 def feature_names(k: int) -> list[str]:
     return [f"x{j}" for j in range(k)]
@@ -48,8 +46,7 @@ def _coef_table(
 
 def attach_coefficients(df: DataFrame, coefs: DataFrame, fold_keys: list[str], folds: int) -> DataFrame:
     """Join the per-fold coefficient table to rows; broadcast only while the fold count is bounded."""
-    side = F.broadcast(coefs) if folds <= BROADCAST_FOLDS_LIMIT else coefs
-    return df.join(side, fold_keys, "inner")
+    return join_per_fold(df, coefs, fold_keys, count=folds)
 
 
 def margin_expr(k: int) -> Column:
@@ -92,11 +89,17 @@ def fit_logistic(
         coefs = _coef_table(spark, fold_keys, key_types, betas, k)
         joined = attach_coefficients(rows, coefs, fold_keys, len(betas))
         m = margin_expr(k)
-        scored = joined.select(*fold_keys, "_y", *xs, m.alias("_m"))
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))
-        r = p - F.col("_y")
-        q = p * (F.lit(1.0) - p)
-        aggs = [F.sum(_softplus(F.col("_m")) - F.col("_y") * F.col("_m")).alias("loss")]
+        margins = joined.select(*fold_keys, "_y", *xs, m.alias("_m"))
+        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))
+        scored = margins.select(
+            *fold_keys,
+            *xs,
+            (_softplus(F.col("_m")) - F.col("_y") * F.col("_m")).alias("_loss"),
+            (prob - F.col("_y")).alias("_r"),
+            (prob * (F.lit(1.0) - prob)).alias("_q"),
+        )
+        r, q = F.col("_r"), F.col("_q")
+        aggs = [F.sum("_loss").alias("loss")]
         aggs += [F.sum(r * design[i]).alias(f"g{i}") for i in range(k + 1)]
         aggs += [F.sum(q * design[i] * design[j]).alias(f"h{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
         out = {}

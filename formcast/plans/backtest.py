@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.operators import linear, metrics
+from formcast.operators.joins import join_per_fold
 from formcast.operators.selection import anova_f_scores, complete_scores, scaling_stats
 from formcast.sources.store import stored
 
@@ -116,15 +117,38 @@ def select_top(scores: DataFrame, keys: list[str], k: int | str) -> DataFrame:
     )
 
 
-def design_columns(candidates: list[str], width: int) -> dict[str, Column]:
-    """``x0 .. x{width-1}``: scaled values of the selected candidates, zero beyond the selection."""
-    scaled = F.array(
-        *[((F.col(c).cast("double") - F.col(f"mean__{i}")) / F.col(f"scale__{i}")) for i, c in enumerate(candidates)]
+def selection_picks(selection: DataFrame, wide: DataFrame, fold_keys: list[str], candidates: list[str], width: int) -> DataFrame:
+    """Per fit key: ``p{j}``, ``m{j}``, ``s{j}``, the j-th selected candidate's index, training mean and scale.
+
+    One small row per fold, so the design step joins plain columns instead of indexing arrays per row.
+    """
+    def stat(j: int, name: str) -> Column:
+        out = F.lit(None).cast("double")
+        for i in range(len(candidates)):
+            out = F.when(F.col(f"p{j}") == i, F.col(f"{name}__{i}")).otherwise(out)
+        return out
+
+    indexed = selection.join(wide, fold_keys, "inner").select(
+        "*", *[F.get(F.col("positions"), j).alias(f"p{j}") for j in range(width)]
+    )
+    keys = [c for c in selection.columns if c not in ("positions", "selected", "f_scores")]
+    return indexed.select(
+        *keys,
+        *[f"p{j}" for j in range(width)],
+        *[stat(j, "mean").alias(f"m{j}") for j in range(width)],
+        *[stat(j, "scale").alias(f"s{j}") for j in range(width)],
     )
+
+
+def design_columns(candidates: list[str], width: int) -> dict[str, Column]:
+    """``x0 .. x{width-1}`` from rows joined to ``selection_picks``: scaled selected values, zero beyond."""
     out = {}
     for j in range(width):
-        pick = F.element_at(scaled, F.element_at(F.col("positions"), j + 1) + 1)
-        out[f"x{j}"] = F.when(F.size("positions") > j, pick).otherwise(F.lit(0.0))
+        raw = F.lit(None).cast("double")
+        for i, c in enumerate(candidates):
+            raw = F.when(F.col(f"p{j}") == i, F.col(c).cast("double")).otherwise(raw)
+        scaled = (raw - F.col(f"m{j}")) / F.col(f"s{j}")
+        out[f"x{j}"] = F.when(F.col(f"p{j}").isNull(), F.lit(0.0)).otherwise(scaled)
     return out
 
 
@@ -167,11 +191,8 @@ def run_backtest(
         selection = select_top(scores, fold_keys, int(k))
     selection = stored(spark, selection, f"{name}_selection")
     wide = _wide_stats(scaling, fold_keys, candidates)
-    design = (
-        base.join(wide, fold_keys, "inner")
-        .join(selection, fold_keys, "inner")
-        .withColumns(design_columns(candidates, width))
-    )
+    picks = stored(spark, selection_picks(selection, wide, fold_keys, candidates, width), f"{name}_picks")
+    design = join_per_fold(base, picks, fold_keys).withColumns(design_columns(candidates, width))
     xs = linear.feature_names(width)
     if impute_validation:
         design = design.withColumns(
