@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from formcast.functions.columns import ratio_to_percent, weekday_code
 from formcast.operators.versions import GAME_KEY, latest_versions
-from formcast.operators.windows import ewma_columns, ewma_multi, group_window, lag_keep_singleton, trailing_means
+from formcast.operators.windows import (
+    ewma_columns,
+    ewma_multi,
+    group_window,
+    lag_keep_singleton,
+    power_form_rows,
+    split_by_group_size,
+    trailing_means,
+)
 from formcast.sources.tables import GAMES_DOUBLE_COLUMNS, nan_to_null
 
 ENTITY = ["FullTeam", "Season"]
@@ -117,6 +125,13 @@ def feature_table(current: DataFrame, alpha: float = 0.6) -> DataFrame:
     the game context unchanged.
     """
     rows = _in_group(nan_to_null(current, GAMES_DOUBLE_COLUMNS))
+    if alpha == 1.0:
+        return _form_rows(rows, alpha, "auto")
+    short, long = split_by_group_size(rows, ENTITY, power_form_rows(1.0 - alpha))
+    return _form_rows(short, alpha, "power").unionByName(_form_rows(long, alpha, "fold"))
+
+
+def _form_rows(rows: DataFrame, alpha: float, method: str) -> DataFrame:
     lag_frame = group_window(ENTITY, week_order()).rowsBetween(Window.unboundedPreceding, -1)
     counts = {f"_n_{c}": F.count(F.col(c)).over(lag_frame) for c in EMA_INPUTS}
     with_lags = rows.withColumns(
@@ -129,7 +144,7 @@ def feature_table(current: DataFrame, alpha: float = 0.6) -> DataFrame:
     complete = F.lit(True)
     for c in EMA_INPUTS:
         complete = complete & (F.col(f"_n_{c}") > 0)
-    means = ewma_columns(with_lags, EMA_INPUTS, ENTITY, week_order(), alpha=alpha, lagged=True)
+    means = ewma_columns(with_lags, EMA_INPUTS, ENTITY, week_order(), alpha=alpha, lagged=True, method=method)
     out = means.where(complete).withColumns(
         {
             "Game_Day": weekday_code("Game_Day"),

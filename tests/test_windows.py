@@ -82,3 +82,25 @@ def test_trailing_means_use_previous_rows_only(spark):
     assert out[0]["avg4_x"] is None and out[0]["games_in_window"] == 0
     assert out[5]["avg4_x"] == (2 + 3 + 4 + 5) / 4
     assert out[5]["games_in_window"] == 4
+
+
+def test_long_and_short_groups_in_one_table_match_pandas(spark):
+    import random
+
+    from formcast.operators.windows import power_form_rows
+
+    rng = random.Random(11)
+    long_len = power_form_rows(0.4) + 25
+    long_vals = [None if rng.random() < 0.1 else rng.uniform(-50, 50) for _ in range(long_len)]
+    short_vals = [1.0, None, 3.0, 4.0]
+    rows = [(i, "L", 1, i + 1, v) for i, v in enumerate(long_vals)]
+    rows += [(10_000 + i, "S", 1, i + 1, v) for i, v in enumerate(short_vals)]
+    out = {r["rid"]: r["EMA_x"] for r in ewma_columns(_frame(spark, rows), ["x"], ENTITY, _order()).collect()}
+    for offset, values in [(0, long_vals), (10_000, short_vals)]:
+        expected = pd.Series(values, dtype="float64").ewm(alpha=0.6, adjust=True, ignore_na=False).mean().shift(1)
+        for i, e in enumerate(expected):
+            got = out[offset + i]
+            if np.isnan(e):
+                assert got is None
+            else:
+                assert math.isclose(got, e, rel_tol=1e-9, abs_tol=1e-9)
