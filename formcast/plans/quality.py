@@ -93,10 +93,12 @@ def quality_report(games: DataFrame) -> DataFrame:
         col = F.col(c)
         is_double = isinstance(types[c], (T.DoubleType, T.FloatType))
         is_text = isinstance(types[c], T.StringType)
+        # -0.0 and 0.0 are one value; their text forms differ, so zero is normalised before the cast.
+        value = F.when(col == 0, F.lit(0.0)).otherwise(col) if is_double else col
         entries.append(
             F.struct(
                 F.lit(c).alias("column_name"),
-                _as_text(col).alias("value"),
+                _as_text(value).alias("value"),
                 (F.isnan(col) if is_double else F.lit(False)).alias("is_nan"),
                 ((F.trim(col) == "") if is_text else F.lit(False)).alias("is_blank"),
                 (col.rlike(r"^\s|\s$|  ") if is_text else F.lit(False)).alias("is_padded"),
