@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 # Score buckets for the exact AUC's running sums.
-AUC_BUCKETS = 4096
+AUC_BUCKETS = 65536
 
 
 def confusion_metrics(scored: DataFrame, fold_keys: list[str], label: str, predicted: str) -> DataFrame:
@@ -51,8 +51,15 @@ def confusion_metrics(scored: DataFrame, fold_keys: list[str], label: str, predi
 
 
 def monotone_bucket(score: Column, buckets: int = AUC_BUCKETS) -> Column:
-    """A bucket number that never decreases as the score grows (scores of any range)."""
-    squashed = F.lit(1.0) / (F.lit(1.0) + F.exp(-score))
+    """A bucket number that never decreases as the score grows, for scores of any range.
+
+    The score is mapped into (0, 1) by a continuous increasing function: linear from 0.25 to 0.75 on
+    [0, 1], where probabilities lie, and exponential tails outside it. Equal scores share a bucket.
+    """
+    inside = F.lit(0.25) + F.lit(0.5) * score
+    below = F.lit(0.25) * F.exp(score)
+    above = F.lit(1.0) - F.lit(0.25) * F.exp(F.lit(1.0) - score)
+    squashed = F.when(score < 0, below).when(score > 1, above).otherwise(inside)
     return F.least(F.floor(squashed * buckets), F.lit(buckets - 1)).cast("int")
 
 

@@ -55,3 +55,12 @@ def test_fold_summary_uses_population_deviation_and_skips_nulls(spark):
     assert math.isclose(got["accuracy"]["mean"], 0.6)
     assert math.isclose(got["accuracy"]["std"], 0.1)
     assert got["roc_auc"]["folds"] == 1 and got["roc_auc"]["std"] == 0.0
+
+
+def test_exact_auc_with_scores_on_both_sides_of_the_unit_interval(spark):
+    rng = random.Random(9)
+    data = [(0, rng.randint(0, 1), round(rng.uniform(-3, 4), 3)) for _ in range(400)]
+    data += [(0, 1, 1.0), (0, 0, 1.5), (0, 1, 1.5), (0, 0, -0.2)]
+    df = spark.createDataFrame(data, "fold int, y int, s double")
+    got = exact_auc(df, ["fold"], "y", "s").first()["roc_auc"]
+    assert math.isclose(got, _brute_auc([(y, s) for _, y, s in data]), rel_tol=1e-12)
