@@ -72,10 +72,14 @@ def fit_logistic(
     k: int,
     l2: float = 1.0,
     max_iter: int = 100,
-    tol: float = 1e-10,
+    tol: float = 1e-6,
 ) -> DataFrame:
     """Fit one logistic model per fold; returns fold keys, ``intercept``, ``coefficients`` (length k), ``n``.
 
+    A fold stops once its Newton step is below ``tol`` (relative to the coefficients) and takes that
+    last step without another pass: Newton's method converges quadratically near the optimum, so the
+    remaining error is of the order of the step squared.
+
     Folds with no rows or a single class get no row. ``train`` should be a stored or cached table, since
     every Newton pass reads it again.
     """
