@@ -46,3 +46,9 @@ def test_repartitioned_input_gives_the_same_features(spark, small):
     b = feat.feature_table(feat.current_games(games.repartition(7, "games_id").sortWithinPartitions(F.rand(3))))
     cols = ["games_id", "EMA_PF", "EMA_Spread", "Record", "Beat_Spread"]
     assert sorted(a.select(*cols).collect()) == sorted(b.select(*cols).collect())
+
+
+def test_model_table_rows_come_in_season_week_id_order(spark, small):
+    rows = jobs.model_table(spark, small).select("Season", "Game_Week", "games_id").collect()
+    keys = [(r["Season"], r["Game_Week"] is None, r["Game_Week"] or 0, r["games_id"]) for r in rows]
+    assert keys == sorted(keys)
