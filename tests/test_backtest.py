@@ -10,58 +10,107 @@ from formcast.operators.selection import anova_f_scores, scaling_stats
 from formcast.plans import backtest as bt
 from formcast.plans.preprocess import _vif_steps, yeo_johnson_value
 
-def _numpy_backtest(table, candidates, train_weeks=8):
-    """Independent single-machine route: scale, rank by F, Newton logistic fit, metrics."""
+def _numpy_fold(tr, va, candidates, k=1):
+    """Independent single-machine route for one fold: scale, rank by F, Newton logistic fit, metrics."""
     import numpy as np
+    import pandas as pd
+
+    X, y = tr[candidates].to_numpy(float), tr["Result"].to_numpy(float)
+    mean, sd = X.mean(axis=0), X.std(axis=0)
+    sd[sd == 0] = 1.0
+    Z = (X - mean) / sd
+    scores = []
+    for j in range(len(candidates)):
+        groups = [Z[y == c, j] for c in (0.0, 1.0)]
+        grand = Z[:, j].mean()
+        ssb = sum(len(v) * (v.mean() - grand) ** 2 for v in groups)
+        ssw = sum(((v - v.mean()) ** 2).sum() for v in groups)
+        if ssw == 0:
+            scores.append(float("inf") if ssb > 0 else float("nan"))
+        else:
+            scores.append((ssb / 1.0) / (ssw / (len(y) - 2)))
+    ranked = sorted(range(len(candidates)), key=lambda j: (not np.isnan(scores[j]), scores[j] if not np.isnan(scores[j]) else 0, j), reverse=True)
+    chosen = sorted(ranked[:k])
+    A = np.column_stack([np.ones(len(y)), Z[:, chosen]])
+    penalty = np.diag([0.0] + [1.0] * len(chosen))
+    w = np.zeros(len(chosen) + 1)
+    for _ in range(60):
+        p = 1.0 / (1.0 + np.exp(-A @ w))
+        grad = A.T @ (p - y) + penalty @ w
+        hess = A.T @ (A * (p * (1 - p))[:, None]) + penalty
+        w = w - np.linalg.solve(hess, grad)
+    Zv = (va[candidates].to_numpy(float) - mean) / sd
+    prob = 1.0 / (1.0 + np.exp(-(w[0] + Zv[:, chosen] @ w[1:])))
+    yv = va["Result"].to_numpy(int)
+    pred = (prob > 0.5).astype(int)
+    tp, fp = int(((pred == 1) & (yv == 1)).sum()), int(((pred == 1) & (yv == 0)).sum())
+    fn = int(((pred == 0) & (yv == 1)).sum())
+    npos, nneg = int(yv.sum()), int(len(yv) - yv.sum())
+    if npos and nneg:
+        ranks = pd.Series(prob).rank(method="average").to_numpy()
+        auc = (ranks[yv == 1].sum() - npos * (npos + 1) / 2) / (npos * nneg)
+    else:
+        auc = None
+    return dict(
+        training_rows=len(y),
+        validation_rows=len(yv),
+        selected=[candidates[j] for j in chosen],
+        f_score=scores[chosen[0]],
+        intercept=w[0],
+        coefficient=w[1],
+        accuracy=float((pred == yv).mean()),
+        precision=tp / (tp + fp) if tp + fp else 1.0,
+        recall=tp / (tp + fn) if tp + fn else 0.0,
+        f1=2 * tp / (2 * tp + fp + fn) if tp + fp + fn else 0.0,
+        roc_auc=auc,
+    )
+
 
+def _numpy_backtest(table, candidates, train_weeks=8):
     out = {}
     for season, g in table.groupby("Season"):
-        tr = g[g["Game_Week"] <= train_weeks]
-        va = g[g["Game_Week"] > train_weeks]
-        X, y = tr[candidates].to_numpy(float), tr["Result"].to_numpy(float)
-        mean, sd = X.mean(axis=0), X.std(axis=0)
-        sd[sd == 0] = 1.0
-        Z = (X - mean) / sd
-        scores = []
-        for j in range(len(candidates)):
-            groups = [Z[y == c, j] for c in (0.0, 1.0)]
-            grand = Z[:, j].mean()
-            ssb = sum(len(v) * (v.mean() - grand) ** 2 for v in groups)
-            ssw = sum(((v - v.mean()) ** 2).sum() for v in groups)
-            scores.append((ssb / 1.0) / (ssw / (len(y) - 2)))
-        best = max(range(len(candidates)), key=lambda j: (scores[j], j))
-        A = np.column_stack([np.ones(len(y)), Z[:, best]])
-        w = np.zeros(2)
-        for _ in range(50):
-            p = 1.0 / (1.0 + np.exp(-A @ w))
-            grad = A.T @ (p - y) + np.array([0.0, w[1]])
-            hess = A.T @ (A * (p * (1 - p))[:, None]) + np.diag([0.0, 1.0])
-            w = w - np.linalg.solve(hess, grad)
-        zv = (va[candidates[best]].to_numpy(float) - mean[best]) / sd[best]
-        prob = 1.0 / (1.0 + np.exp(-(w[0] + w[1] * zv)))
-        yv = va["Result"].to_numpy(int)
-        pred = (prob > 0.5).astype(int)
-        tp, fp = int(((pred == 1) & (yv == 1)).sum()), int(((pred == 1) & (yv == 0)).sum())
-        fn = int(((pred == 0) & (yv == 1)).sum())
-        ranks = __import__("pandas").Series(prob).rank(method="average").to_numpy()
-        npos, nneg = int(yv.sum()), int(len(yv) - yv.sum())
-        auc = (ranks[yv == 1].sum() - npos * (npos + 1) / 2) / (npos * nneg)
-        out[season] = dict(
-            training_rows=len(y),
-            validation_rows=len(yv),
-            selected=[candidates[best]],
-            f_score=scores[best],
-            intercept=w[0],
-            coefficient=w[1],
-            accuracy=float((pred == yv).mean()),
-            precision=tp / (tp + fp) if tp + fp else 1.0,
-            recall=tp / (tp + fn) if tp + fn else 0.0,
-            f1=2 * tp / (2 * tp + fp + fn) if tp + fp + fn else 0.0,
-            roc_auc=auc,
-        )
+        out[season] = _numpy_fold(g[g["Game_Week"] <= train_weeks], g[g["Game_Week"] > train_weeks], candidates)
     return out
 
 
+def test_walk_forward_matches_numpy_route(spark, small):
+    table = jobs.model_table(spark, small).toPandas()
+    rows = {(r["Season"], r["week"]): r for r in jobs.walk_forward_weekly(spark, small).collect()}
+    expected = {}
+    for season, g in table.groupby("Season"):
+        for week in range(9, 19):
+            va = g[g["Game_Week"] == week]
+            if len(va):
+                expected[(season, week)] = _numpy_fold(g[g["Game_Week"] < week], va, bt.CANDIDATES)
+    assert sorted(rows) == sorted(expected)
+    for key, want in expected.items():
+        r = rows[key]
+        assert r["training_rows"] == want["training_rows"] and r["validation_rows"] == want["validation_rows"]
+        assert r["selected"] == want["selected"][0]
+        assert math.isclose(r["accuracy"], want["accuracy"], abs_tol=1e-9)
+        if want["roc_auc"] is None:
+            assert r["roc_auc"] is None
+        else:
+            assert math.isclose(r["roc_auc"], want["roc_auc"], abs_tol=1e-9)
+
+
+def test_k_sweep_matches_numpy_route(spark, small):
+    import numpy as np
+
+    table = jobs.model_table(spark, small).toPandas()
+    rows = {r["k"]: r for r in jobs.backtest_k_sweep(spark, small).collect()}
+    assert sorted(rows) == list(range(1, 13))
+    for k in (1, 2, 5, 12):
+        folds = [
+            _numpy_fold(g[g["Game_Week"] <= 8], g[g["Game_Week"] > 8], bt.CANDIDATES, k)
+            for _, g in table.groupby("Season")
+        ]
+        acc = np.array([f["accuracy"] for f in folds])
+        assert rows[k]["folds"] == len(folds)
+        assert math.isclose(rows[k]["mean_accuracy"], acc.mean(), abs_tol=1e-9)
+        assert math.isclose(rows[k]["std_accuracy"], acc.std(), abs_tol=1e-9)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_season_backtest_matches_numpy_route(spark, data_root, scale):
     root = os.path.join(data_root, scale)
