@@ -174,3 +174,15 @@ def test_vif_of_two_features():
     steps = _vif_steps(np.cov(np.vstack([a, b]), bias=True), ["a", "b"], 5.0)
     assert math.isclose(steps["a"][2], 2.777778, abs_tol=1e-6)
     assert math.isclose(steps["b"][2], 2.777778, abs_tol=1e-6)
+
+
+def test_train_weeks_sweep_matches_numpy_route(spark, small):
+    table = jobs.model_table(spark, small).toPandas()
+    rows = {(r["n"], r["Season"]): r for r in jobs.backtest_train_weeks_sweep(spark, small).collect()}
+    for n in (4, 9, 14):
+        for season, g in table.groupby("Season"):
+            want = _numpy_fold(g[g["Game_Week"] <= n], g[g["Game_Week"] > n], bt.CANDIDATES)
+            r = rows[(n, season)]
+            assert r["training_rows"] == want["training_rows"] and r["selected"] == want["selected"][0]
+            assert math.isclose(r["accuracy"], want["accuracy"], abs_tol=1e-9)
+            assert math.isclose(r["roc_auc"], want["roc_auc"], abs_tol=1e-9)
