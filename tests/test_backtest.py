@@ -186,3 +186,16 @@ def test_train_weeks_sweep_matches_numpy_route(spark, small):
             assert r["training_rows"] == want["training_rows"] and r["selected"] == want["selected"][0]
             assert math.isclose(r["accuracy"], want["accuracy"], abs_tol=1e-9)
             assert math.isclose(r["roc_auc"], want["roc_auc"], abs_tol=1e-9)
+
+
+def test_alpha_sweep_row_for_the_default_factor_equals_the_season_backtest(spark, small):
+    sweep = {round(r["alpha"], 6): r for r in jobs.backtest_alpha_sweep(spark, small).collect()}
+    assert sorted(sweep) == [0.2, 0.4, 0.6, 0.8, 1.0]
+    seasons = jobs.season_backtest(spark, small).collect()
+    fitted = [r for r in seasons if r["accuracy"] is not None]
+    aucs = [r["roc_auc"] for r in fitted if r["roc_auc"] is not None]
+    row = sweep[0.6]
+    assert row["folds"] == len(fitted)
+    assert row["rows"] == jobs.model_table(spark, small).count()
+    assert math.isclose(row["mean_accuracy"], sum(r["accuracy"] for r in fitted) / len(fitted), abs_tol=1e-12)
+    assert math.isclose(row["mean_auc"], sum(aucs) / len(aucs), abs_tol=1e-12)
