@@ -85,13 +85,18 @@ def games_season_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_season_partitions(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Overwrite only the Season sub-folders present in ``df`` (dynamic partition overwrite)."""
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.repartition("Season").write.mode("overwrite").partitionBy("Season").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    """Overwrite only the Season sub-folders present in ``df`` (dynamic partition overwrite).
+
+    The overwrite mode is an option of this write alone, so other jobs sharing the session keep theirs.
+    Rows are shuffled by Season first so each task writes the files of few seasons.
+    """
+    (
+        df.repartition("Season")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("Season")
+        .parquet(path)
+    )
 
 
 # Features
