@@ -160,6 +160,14 @@ def fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     return bt.fold_predictions(bt.season_backtest(_model_rows(spark, root)))
 
 
+def calibration_by_season(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and probability decile of the season backtest's validation predictions: how many
+    games, the mean predicted win probability and the observed win rate, to check the fitted model's
+    probabilities rather than only its accuracy."""
+    predictions = bt.fold_predictions(bt.season_backtest(_model_rows(spark, root)))
+    return metrics.calibration_table(predictions, ["Season"], bt.LABEL, "probability", bins=10)
+
+
 def feature_f_scores(spark: SparkSession, root: str) -> DataFrame:
     train = _training_rows(spark, root)
     scores = complete_scores(anova_f_scores(train, ["Season"], bt.LABEL, bt.CANDIDATES), train, ["Season"], bt.CANDIDATES)

@@ -8,6 +8,8 @@
 - ``approx_auc``: the same statistic over approximate score quantiles (one pass to find bucket edges,
   one pass of counts), for folds too large to reduce by distinct score.
 - ``fold_summary``: mean and population standard deviation of each metric across folds.
+- ``calibration_table``: per fold and probability bin, mean predicted probability against the observed
+  rate of the label, from one grouped aggregate (partial counts and sums before the shuffle).
 """
 
 from __future__ import annotations
@@ -153,3 +155,34 @@ def fold_summary(results: DataFrame, metrics: list[str] = METRICS) -> DataFrame:
         F.avg("value").alias("mean"),
         F.stddev_pop("value").alias("std"),
     )
+
+
+def calibration_table(scored: DataFrame, fold_keys: list[str], label: str, score: str, bins: int = 10) -> DataFrame:
+    """Per fold and equal-width probability bin: rows, mean predicted probability, observed label rate.
+
+    Bin ``b`` holds scores in ``[b / bins, (b + 1) / bins)``; a score of exactly 1 falls in the last bin.
+    Rows with a null score or label are left out. ``gap`` is observed minus predicted, so a positive gap
+    means the model under-predicts wins in that bin.
+    """
+    s = F.col(score).cast("double")
+    y = F.col(label).cast("double")
+    b = F.least(F.floor(s * bins).cast("int"), F.lit(bins - 1))
+    return (
+        scored.where(s.isNotNull() & y.isNotNull())
+        .groupBy(*fold_keys, b.alias("bin"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(s).alias("mean_probability"),
+            F.avg(y).alias("observed_rate"),
+        )
+        .select(
+            *fold_keys,
+            "bin",
+            (F.col("bin") / F.lit(float(bins))).alias("bin_low"),
+            ((F.col("bin") + 1) / F.lit(float(bins))).alias("bin_high"),
+            "rows",
+            "mean_probability",
+            "observed_rate",
+            (F.col("observed_rate") - F.col("mean_probability")).alias("gap"),
+        )
+    )

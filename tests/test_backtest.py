@@ -199,3 +199,12 @@ def test_alpha_sweep_row_for_the_default_factor_equals_the_season_backtest(spark
     assert row["rows"] == jobs.model_table(spark, small).count()
     assert math.isclose(row["mean_accuracy"], sum(r["accuracy"] for r in fitted) / len(fitted), abs_tol=1e-12)
     assert math.isclose(row["mean_auc"], sum(aucs) / len(aucs), abs_tol=1e-12)
+
+
+def test_calibration_by_season_covers_every_scored_validation_row(spark, small):
+    cal = jobs.calibration_by_season(spark, small)
+    per_season = {r.Season: r.n for r in cal.groupBy("Season").agg(F.sum("rows").alias("n")).collect()}
+    preds = jobs.fold_predictions(spark, small).where(F.col("probability").isNotNull() & F.col(bt.LABEL).isNotNull())
+    want = {r.Season: r["count"] for r in preds.groupBy("Season").count().collect()}
+    assert per_season == want
+    assert cal.where((F.col("bin") < 0) | (F.col("bin") > 9)).count() == 0

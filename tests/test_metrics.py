@@ -2,7 +2,7 @@ import itertools
 import math
 import random
 
-from formcast.operators.metrics import approx_auc, confusion_metrics, exact_auc, fold_summary
+from formcast.operators.metrics import approx_auc, calibration_table, confusion_metrics, exact_auc, fold_summary
 
 
 def _brute_auc(rows):
@@ -64,3 +64,27 @@ def test_exact_auc_with_scores_on_both_sides_of_the_unit_interval(spark):
     df = spark.createDataFrame(data, "fold int, y int, s double")
     got = exact_auc(df, ["fold"], "y", "s").first()["roc_auc"]
     assert math.isclose(got, _brute_auc([(y, s) for _, y, s in data]), rel_tol=1e-12)
+
+
+def test_calibration_table_matches_brute_force_binning(spark):
+    rng = random.Random(7)
+    rows = [(f, rng.randint(0, 1), rng.random()) for f in (2019, 2020) for _ in range(300)]
+    # Edge rows: scores on bin edges, exactly 0 and 1, and nulls in either column.
+    rows += [(2019, 1, 1.0), (2019, 0, 0.0), (2019, 1, 0.5), (2020, 0, 0.1), (2020, None, 0.3), (2020, 1, None)]
+    df = spark.createDataFrame(rows, "Season int, Result int, probability double")
+    got = {(r.Season, r.bin): r for r in calibration_table(df, ["Season"], "Result", "probability").collect()}
+
+    want = {}
+    for season, y, p in rows:
+        if y is None or p is None:
+            continue
+        b = min(int(math.floor(p * 10)), 9)
+        want.setdefault((season, b), []).append((y, p))
+    assert set(got) == set(want)
+    for key, members in want.items():
+        r = got[key]
+        assert r.rows == len(members)
+        assert math.isclose(r.mean_probability, sum(p for _, p in members) / len(members), rel_tol=1e-12)
+        assert math.isclose(r.observed_rate, sum(y for y, _ in members) / len(members), rel_tol=1e-12)
+        assert math.isclose(r.gap, r.observed_rate - r.mean_probability, abs_tol=1e-12)
+        assert math.isclose(r.bin_low, key[1] / 10) and math.isclose(r.bin_high, (key[1] + 1) / 10)
