@@ -168,6 +168,13 @@ def calibration_by_season(spark: SparkSession, root: str) -> DataFrame:
     return metrics.calibration_table(predictions, ["Season"], bt.LABEL, "probability", bins=10)
 
 
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and candidate feature: training-week against validation-week means and spreads, and
+    the mean shift in training deviations, to see when early-season form stops describing late-season
+    games."""
+    return bt.feature_drift(_model_rows(spark, root))
+
+
 def feature_f_scores(spark: SparkSession, root: str) -> DataFrame:
     train = _training_rows(spark, root)
     scores = complete_scores(anova_f_scores(train, ["Season"], bt.LABEL, bt.CANDIDATES), train, ["Season"], bt.CANDIDATES)

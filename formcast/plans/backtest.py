@@ -346,5 +346,42 @@ def walk_forward(model_rows: DataFrame, weeks: list[int] | None = None) -> DataF
     )
 
 
+def feature_drift(model_rows: DataFrame, train_weeks: int = TRAIN_WEEKS, candidates: list[str] = CANDIDATES) -> DataFrame:
+    """Per season and candidate: how far validation-week values move from the training-week ones.
+
+    ``mean_shift`` is the validation mean minus the training mean, in training deviations (the same
+    scale the backtest fits on, 1 where the training deviation is 0); ``std_ratio`` compares the spreads.
+    One grouped aggregate over (Season, role) with partial aggregation before the shuffle; the pivot of
+    its small result onto one row per feature is a second, tiny aggregate.
+    """
+    folded = season_roles(model_rows, train_weeks).where(F.col("role").isNotNull())
+    stats = scaling_stats(folded, ["Season", "role"], candidates)
+
+    def side(role: str, col: str) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col(col)))
+
+    wide = stats.groupBy("Season", "feature").agg(
+        side("train", "n").alias("training_rows"),
+        side("validation", "n").alias("validation_rows"),
+        side("train", "mean").alias("train_mean"),
+        side("train", "std").alias("train_std"),
+        side("train", "scale").alias("_scale"),
+        side("validation", "mean").alias("validation_mean"),
+        side("validation", "std").alias("validation_std"),
+    )
+    return wide.select(
+        "Season",
+        "feature",
+        F.coalesce("training_rows", F.lit(0)).cast("long").alias("training_rows"),
+        F.coalesce("validation_rows", F.lit(0)).cast("long").alias("validation_rows"),
+        "train_mean",
+        "train_std",
+        "validation_mean",
+        "validation_std",
+        ((F.col("validation_mean") - F.col("train_mean")) / F.col("_scale")).alias("mean_shift"),
+        F.when(F.col("train_std") > 0, F.col("validation_std") / F.col("train_std")).alias("std_ratio"),
+    )
+
+
 def backtest_summary(season_results: DataFrame) -> DataFrame:
     return metrics.fold_summary(season_results)

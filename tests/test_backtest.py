@@ -208,3 +208,26 @@ def test_calibration_by_season_covers_every_scored_validation_row(spark, small):
     want = {r.Season: r["count"] for r in preds.groupBy("Season").count().collect()}
     assert per_season == want
     assert cal.where((F.col("bin") < 0) | (F.col("bin") > 9)).count() == 0
+
+
+def test_feature_drift_matches_pandas_route(spark, small):
+    import numpy as np
+
+    table = jobs.model_table(spark, small).toPandas()
+    got = {(r.Season, r.feature): r for r in jobs.feature_drift(spark, small).collect()}
+    assert len(got) == table["Season"].nunique() * len(bt.CANDIDATES)
+    for (season, feature), r in got.items():
+        rows = table[table["Season"] == season]
+        tr = rows[rows["Game_Week"] <= bt.TRAIN_WEEKS][feature].dropna().to_numpy(dtype=float)
+        va = rows[rows["Game_Week"] > bt.TRAIN_WEEKS][feature].dropna().to_numpy(dtype=float)
+        assert r.training_rows == len(tr) and r.validation_rows == len(va)
+        if len(tr) and len(va):
+            std = tr.std()
+            scale = std if std > 0 else 1.0
+            assert math.isclose(r.mean_shift, (va.mean() - tr.mean()) / scale, rel_tol=1e-9, abs_tol=1e-9)
+            if std > 0:
+                assert math.isclose(r.std_ratio, va.std() / std, rel_tol=1e-9, abs_tol=1e-12)
+            else:
+                assert r.std_ratio is None
+        if not len(va):
+            assert r.mean_shift is None and not np.isfinite(r.validation_mean or np.nan)
