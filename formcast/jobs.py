@@ -168,6 +168,13 @@ def calibration_by_season(spark: SparkSession, root: str) -> DataFrame:
     return metrics.calibration_table(predictions, ["Season"], bt.LABEL, "probability", bins=10)
 
 
+def season_probability_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per season: Brier score and log loss of the season backtest's validation probabilities, which
+    judge how sharp and honest the win probabilities are where accuracy only counts the 0.5 side."""
+    predictions = bt.fold_predictions(bt.season_backtest(_model_rows(spark, root)))
+    return metrics.probability_scores(predictions, ["Season"], bt.LABEL, "probability")
+
+
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Per season and candidate feature: training-week against validation-week means and spreads, and
     the mean shift in training deviations, to see when early-season form stops describing late-season

@@ -10,6 +10,7 @@
 - ``fold_summary``: mean and population standard deviation of each metric across folds.
 - ``calibration_table``: per fold and probability bin, mean predicted probability against the observed
   rate of the label, from one grouped aggregate (partial counts and sums before the shuffle).
+- ``probability_scores``: per fold Brier score and log loss of predicted probabilities, one aggregate.
 """
 
 from __future__ import annotations
@@ -186,3 +187,27 @@ def calibration_table(scored: DataFrame, fold_keys: list[str], label: str, score
             (F.col("observed_rate") - F.col("mean_probability")).alias("gap"),
         )
     )
+
+
+# Probabilities are clipped to [LOG_LOSS_EPS, 1 - LOG_LOSS_EPS] before taking logs.
+LOG_LOSS_EPS = 1e-15
+
+
+def probability_scores(scored: DataFrame, fold_keys: list[str], label: str, score: str) -> DataFrame:
+    """Per fold: scored rows, Brier score (mean squared error of the probability) and log loss.
+
+    Rows with a null score or label are left out; lower is better for both scores.
+    """
+    s = F.col(score).cast("double")
+    y = F.col(label).cast("double")
+    p = F.least(F.greatest(s, F.lit(LOG_LOSS_EPS)), F.lit(1.0 - LOG_LOSS_EPS))
+    loss = -(y * F.log(p) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - p))
+    return (
+        scored.where(s.isNotNull() & y.isNotNull())
+        .groupBy(*fold_keys)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.avg(F.pow(s - y, 2)).alias("brier_score"),
+            F.avg(loss).alias("log_loss"),
+        )
+    )

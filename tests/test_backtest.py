@@ -231,3 +231,13 @@ def test_feature_drift_matches_pandas_route(spark, small):
                 assert r.std_ratio is None
         if not len(va):
             assert r.mean_shift is None and not np.isfinite(r.validation_mean or np.nan)
+
+
+def test_season_probability_scores_match_the_predictions(spark, small):
+    preds = jobs.fold_predictions(spark, small).toPandas().dropna(subset=["probability", bt.LABEL])
+    got = {r.Season: r for r in jobs.season_probability_scores(spark, small).collect()}
+    assert sorted(got) == sorted(preds["Season"].unique())
+    for season, rows in preds.groupby("Season"):
+        r = got[season]
+        assert r.rows == len(rows)
+        assert math.isclose(r.brier_score, ((rows["probability"] - rows[bt.LABEL]) ** 2).mean(), rel_tol=1e-9)

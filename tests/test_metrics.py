@@ -2,7 +2,7 @@ import itertools
 import math
 import random
 
-from formcast.operators.metrics import approx_auc, calibration_table, confusion_metrics, exact_auc, fold_summary
+from formcast.operators.metrics import approx_auc, calibration_table, confusion_metrics, exact_auc, fold_summary, probability_scores
 
 
 def _brute_auc(rows):
@@ -88,3 +88,21 @@ def test_calibration_table_matches_brute_force_binning(spark):
         assert math.isclose(r.observed_rate, sum(y for y, _ in members) / len(members), rel_tol=1e-12)
         assert math.isclose(r.gap, r.observed_rate - r.mean_probability, abs_tol=1e-12)
         assert math.isclose(r.bin_low, key[1] / 10) and math.isclose(r.bin_high, (key[1] + 1) / 10)
+
+
+def test_probability_scores_match_brute_force(spark):
+    rng = random.Random(11)
+    rows = [(f, rng.randint(0, 1), rng.random()) for f in (1, 2) for _ in range(200)]
+    # Edge rows: certain and wrong (clipped before the log), certain and right, and nulls.
+    rows += [(1, 0, 1.0), (1, 1, 1.0), (2, 1, 0.0), (2, None, 0.4), (2, 1, None)]
+    df = spark.createDataFrame(rows, "fold int, y int, p double")
+    got = {r.fold: r for r in probability_scores(df, ["fold"], "y", "p").collect()}
+    eps = 1e-15
+    for fold in (1, 2):
+        members = [(y, p) for f, y, p in rows if f == fold and y is not None and p is not None]
+        brier = sum((p - y) ** 2 for y, p in members) / len(members)
+        clipped = [(y, min(max(p, eps), 1 - eps)) for y, p in members]
+        loss = -sum(y * math.log(p) + (1 - y) * math.log(1 - p) for y, p in clipped) / len(members)
+        assert got[fold].rows == len(members)
+        assert math.isclose(got[fold].brier_score, brier, rel_tol=1e-12)
+        assert math.isclose(got[fold].log_loss, loss, rel_tol=1e-9)
