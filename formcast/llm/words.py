@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_BYTE_CODE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 SPACE = np.zeros(256, dtype=bool)
@@ -53,18 +53,21 @@ def small_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20) -
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes of each span; spans are in order and don't overlap."""
+    """A hash of the bytes of each span, taken eight bytes at a time."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    powers = np.full(int(lengths.max()) + 1, _ODD)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    terms = _BYTE_CODE[data[place + np.repeat(starts, lengths)]] * powers[place]
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(terms, dtype=np.uint64)])
-    return mix(sums[first + lengths] - sums[first] + lengths.astype(np.uint64))
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray((len(data) + 1,), np.uint64, buffer=padded.data, strides=(1,))
+    left = ends - starts
+    hashes = (eights[starts] & _KEEP[np.minimum(left, 8)]) * _ODD + left.astype(np.uint64)
+    longer = np.flatnonzero(left > 8)
+    at = 8
+    while len(longer):
+        more = eights[starts[longer] + at] & _KEEP[np.minimum(left[longer] - at, 8)]
+        hashes[longer] = (mix(hashes[longer]) + more) * _ODD
+        at += 8
+        longer = longer[left[longer] > at]
+    return mix(hashes)
 
 
 @dataclass
