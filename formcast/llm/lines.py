@@ -1,10 +1,9 @@
 """Remove lines that repeat an earlier line of the corpus, also when one word was changed, added or left out.
 
 Equal lines are found by hash. For lines that differ in one word, every way to leave out one word is a
-variant; two lines within one edit have an equal variant. A variant's key needs no new text: it is the
-running hash of the words before the gap, joined to the one of the words after it, so a line of n words has
-about 3 n keys in time n. Only lines that share their first or last words with another line can have such a
-partner, and only those get keys.
+variant; two lines within one edit have an equal variant. A variant's key is a sum of hashes of the words
+left, so a line of n words has its 2 n + 1 keys in time n. Only lines that share their first
+or last two fifths with another line can have such a partner, and only those get keys.
 
 No pairs are listed: a line goes if an earlier line has the same variant, so the earliest line of each
 variant is enough, and it is found by an aggregate that combines before the shuffle.
@@ -12,62 +11,75 @@ variant is enough, and it is found by an aggregate that combines before the shuf
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.sources.store import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 LINE = ["line", "line2"]
+# Lines whose lengths differ by up to this factor share a length class, or are in neighbouring ones.
+CLASS = 1.25
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+def _ends(text: Column) -> Column:
+    """Hashes of the first and the last characters, as many as belong to the line's length class and to the one below.
 
-
-def _half(words: Column, size: Column) -> list[Column]:
-    """Hashes of the first and of the last 2**k words, for the largest 2**k within half of ``size``."""
-    many = F.pow(F.lit(2), F.floor(F.log2(F.greatest(size, F.lit(2)) / 2) + 1e-9)).cast("int")
-    return [F.xxhash64(F.lit("start"), many, F.slice(words, F.lit(1), many)), F.xxhash64(F.lit("end"), many, F.slice(words, -many, many))]
+    If the word that differs takes up to a fifth of the line, four fifths are equal, so at least two fifths
+    are at one end.
+    """
+    hashes = []
+    for below in (0, 1):
+        size = F.floor(0.38 * F.pow(F.lit(CLASS), F.floor(F.log(F.length(text)) / F.log(F.lit(CLASS))) - below)).cast("int")
+        hashes += [F.xxhash64(size, F.substr(text, F.lit(1), size)), F.xxhash64(-size, F.substr(text, -size, size))]
+    return F.array(*hashes)
 
 
-def document_lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """One slim row per line with at least ``min_words`` words: where it stands and what it hashes to."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-    lines = lines.select("doc_id", "at", _words(F.col("text")).alias("words"))
-    n = F.size("words")
-    return lines.filter(n >= min_words).select(
+def document_lines(documents: DataFrame, min_chars: int, near_chars: int) -> DataFrame:
+    """One slim row per line of at least ``min_chars`` characters: its place, its hashes and those of its ends."""
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text")).filter(F.length("text") >= min_chars)
+    return lines.select(
         F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at").alias("place"),
-        F.xxhash64("words").alias("line"),
-        F.hash("words").alias("line2"),
-        n.alias("n"),
-        F.array_distinct(F.array(*_half(F.col("words"), n), *_half(F.col("words"), n - 1))).alias("halves"),
+        F.xxhash64("text").alias("line"),
+        F.hash("text").alias("line2"),
+        F.when(F.length("text") >= near_chars, _ends(F.col("text"))).alias("ends"),
     )
 
 
-def _gap_keys(lines: DataFrame) -> DataFrame:
-    """Keys of all variants of each line (columns line, line2, place, words).
+def _several(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key belongs to more than one line."""
+    lines = rows.groupBy(key).agg(F.min("line").alias("low"), F.max("line").alias("high")).filter("low != high")
+    return rows.join(lines.select(key), key, "left_semi")
+
+
+def _neighbours(i: Column, j: Column) -> Column:
+    """A hash of the words numbered i and j, of 40 bits, so that sums of millions stay within a long."""
+    return F.shiftright(F.xxhash64(F.get(F.col("words"), i), F.get(F.col("words"), j)), 24)
+
 
-    ``short`` tells the two sides of an added word apart: the line that lost the word, and the one without it.
+def _total(numbers: str) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda x, y: x + y)
+
+
+def _variants(lines: DataFrame) -> DataFrame:
+    """Keys of all variants of each line (columns line and words).
+
+    ``kind`` is 0 with a word left open, 1 with a word left out, 2 for the whole line. Kind 0 meets its own,
+    and a line without a word meets one that never had it. The key sums up hashes of what stands where
+    (kind 0) or of neighbours (kinds 1 and 2), so each one follows from the whole line's in one step.
     """
-    each = lines.select(*LINE, "place", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
-    order = Window.partitionBy(*LINE).orderBy("i")
-    # 44 bits of each hash: sums of a million words stay within a long.
-    ahead = F.shiftright(F.xxhash64("i", "word"), 20)
-    behind = F.shiftright(F.xxhash64(F.col("n") - F.col("i"), "word"), 20)
-    before = F.sum(ahead).over(order) - ahead
-    after = F.sum(behind).over(order.rowsBetween(0, Window.unboundedFollowing)) - behind
-    runs = each.select(*LINE, "place", "n", "i", before.alias("before"), after.alias("after"), ahead.alias("ahead"), behind.alias("behind"))
-    n, i, b, a = (F.col(c) for c in ("n", "i", "before", "after"))
-    # A word changed at i; the word at i left out; nothing left out, cut before i (and once behind the last word).
-    keys = F.array(
-        F.struct(F.xxhash64(F.lit("changed"), n, i, b, a).alias("key"), F.lit(0).alias("short")),
-        F.struct(F.xxhash64(F.lit("added"), n - 1, i, b, a).alias("key"), F.lit(1).alias("short")),
-        F.struct(F.xxhash64(F.lit("added"), n, i, b, a + F.col("behind")).alias("key"), F.lit(2).alias("short")),
+    n = F.size("words")
+    placed = F.transform("words", lambda w, i: F.shiftright(F.xxhash64(i, w), 24))
+    pairs = F.transform(F.sequence(F.lit(0), n), lambda i: _neighbours(i - 1, i))
+    rows = lines.select("line", "words", placed.alias("placed"), pairs.alias("pairs"))
+    rows = rows.select("*", _total("placed").alias("all_placed"), _total("pairs").alias("all_pairs"))
+    opened = F.transform("placed", lambda own, i: F.struct(F.xxhash64(F.lit(0), n, i, F.col("all_placed") - own).alias("key"), F.lit(0).alias("kind")))
+    without = F.transform(
+        "words",
+        lambda w, i: F.struct(F.xxhash64(F.lit(1), n - 1, F.col("all_pairs") - F.get("pairs", i) - F.get("pairs", i + 1) + _neighbours(i - 1, i + 1)).alias("key"), F.lit(1).alias("kind")),
     )
-    end = F.struct(F.xxhash64(F.lit("added"), n, i + 1, b + F.col("ahead"), F.lit(0).cast("long")).alias("key"), F.lit(2).alias("short"))
-    keys = F.when(i == n - 1, F.concat(keys, F.array(end))).otherwise(keys)
-    return runs.select(*LINE, "place", F.explode(keys).alias("variant")).select(*LINE, "place", "variant.key", "variant.short")
+    whole = F.array(F.struct(F.xxhash64(F.lit(1), n, F.col("all_pairs")).alias("key"), F.lit(2).alias("kind")))
+    return rows.select("line", F.inline(F.concat(opened, without, whole)))
 
 
 def _one_edit(a: str, b: str) -> Column:
@@ -88,51 +100,48 @@ def _one_edit(a: str, b: str) -> Column:
     )
 
 
-def near_repeats(spark: SparkSession, documents: DataFrame, distinct: DataFrame, near_words: int) -> DataFrame:
-    """Lines (line, line2) of ``distinct`` for which an earlier, different line is one word away."""
-    long_enough = distinct.filter(F.col("n") >= near_words)
-    halves = long_enough.select(*LINE, F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count(F.lit(1)).alias("lines")).filter("lines > 1").select("half")
-    some = halves.join(shared, "half", "left_semi").select(*LINE).distinct()
-    firsts = long_enough.select(*LINE, "place").join(some, LINE, "left_semi").select(*LINE, "place", "place.doc_id", "place.at")
-    # The words of those lines, from the document in which each comes first.
-    wanted = firsts.filter("doc_id is not null").groupBy("doc_id").agg(F.collect_set(F.struct(*LINE, "at", "place")).alias("firsts"))
+def near_repeats(spark: SparkSession, documents: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Lines (line, line2) for which an earlier, different line is one word away.
+
+    ``firsts`` has the place at which each line comes first.
+    """
+    ends = lines.filter("ends is not null").select(*LINE, F.explode("ends").alias("end"))
+    some = firsts.join(_several(ends, "end").select(*LINE).distinct(), LINE, "left_semi").filter("place.doc_id is not null")
+    wanted = some.groupBy("place.doc_id").agg(F.collect_set(F.struct(*LINE, "place")).alias("firsts"))
     texts = documents.select("doc_id", "text").join(wanted, "doc_id")
     found = texts.select(F.split("text", "\n").alias("lines"), F.explode("firsts").alias("first"))
-    found = found.select("first.*", _words(F.get(F.col("lines"), F.col("first.at"))).alias("words"))
-    found = found.filter((F.xxhash64("words") == F.col("line")) & (F.hash("words") == F.col("line2"))).dropDuplicates(LINE)
-    lines = stored(spark, found.select(*LINE, "place", "words"), "lines_with_partners")
-    keys = stored(spark, _gap_keys(lines), "line_variants")
-    earliest = keys.groupBy("key", "short").agg(F.min_by(F.struct(*LINE, "place"), "place").alias("first"))
-    # A changed word meets its own kind; a line that lost a word meets one that never had it.
-    partner = earliest.select("key", F.element_at(F.array(F.lit(0), F.lit(2), F.lit(1)), F.col("short") + 1).alias("short"), "first")
-    later = keys.join(partner, ["key", "short"]).filter(F.col("first.place") < F.col("place"))
-    later = later.select(*LINE, F.col("first.line").alias("of"), F.col("first.line2").alias("of2")).distinct()
-    one, two = lines.select(*LINE, "words"), lines.select(F.col("line").alias("of"), F.col("line2").alias("of2"), F.col("words").alias("of_words"))
-    return later.join(one, LINE).join(two, ["of", "of2"]).filter(_one_edit("words", "of_words")).select(*LINE).distinct()
-
-
-def repeated_lines(spark: SparkSession, documents: DataFrame, min_words: int = 3, near_words: int = 10) -> DataFrame:
+    text = F.get(F.col("lines"), F.col("first.place.at"))
+    found = found.filter(F.xxhash64(text) == F.col("first.line")).select("first.*", F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"))
+    known = stored(spark, found.dropDuplicates(["line"]), "lines_with_partners")
+    met = stored(spark, _several(stored(spark, _variants(known), "line_variants"), "key"), "shared_variants").join(known.select(*LINE, "place"), "line")
+    earliest = met.groupBy("key", "kind").agg(F.min(F.struct("place", "line")).alias("first"))
+    partner = earliest.select("key", F.element_at(F.array(F.lit(0), F.lit(2), F.lit(1)), F.col("kind") + 1).alias("kind"), "first")
+    later = met.join(partner, ["key", "kind"]).filter(F.col("first.place") < F.col("place"))
+    later = later.select(*LINE, F.col("first.line").alias("of")).distinct()
+    one, two = known.select("line", "words"), known.select(F.col("line").alias("of"), F.col("words").alias("of_words"))
+    return later.join(one, "line").join(two, "of").filter(_one_edit("words", "of_words")).select(*LINE).distinct()
+
+
+def repeated_lines(spark: SparkSession, documents: DataFrame, min_chars: int, near_chars: int) -> DataFrame:
     """Per document with such lines, the numbers (from 0) of the lines that repeat an earlier one."""
-    lines = stored(spark, document_lines(documents, min_words), "document_lines")
-    distinct = lines.groupBy(*LINE).agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("times"), F.first("n").alias("n"), F.first("halves").alias("halves"))
-    distinct = stored(spark, distinct, "distinct_lines")
-    near = near_repeats(spark, documents, distinct, near_words).withColumn("near", F.lit(True))
-    known = distinct.select(*LINE, F.col("place").alias("first"), "times").join(near, LINE, "left").filter("times > 1 or near")
+    lines = stored(spark, document_lines(documents, min_chars, near_chars), "document_lines")
+    firsts = stored(spark, lines.groupBy(*LINE).agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("times")), "distinct_lines")
+    near = near_repeats(spark, documents, lines, firsts).withColumn("near", F.lit(True))
+    known = firsts.select(*LINE, F.col("place").alias("first"), "times").join(near, LINE, "left").filter("times > 1 or near")
     gone = lines.select(*LINE, "place").join(known, LINE).filter(F.col("near").isNotNull() | (F.col("place") > F.col("first")))
     return gone.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.array_sort(F.collect_set("place.at")).alias("repeats"))
 
 
-def dedup_lines(spark: SparkSession, documents: DataFrame, min_words: int = 3, near_words: int = 10) -> DataFrame:
+def dedup_lines(spark: SparkSession, documents: DataFrame, min_chars: int = 15, near_chars: int = 80) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and columns n_lines and n_removed added.
 
-    The order of lines is that of (doc_id, line number). A line stays if no earlier line has the same words,
-    or, from ``near_words`` words on, all but one of them in place. Lines under ``min_words`` words always
-    stay. Other columns pass through unless they have one of the two new names. Null texts stay null.
+    The order of lines is that of (doc_id, line number). A line goes if an earlier one is equal or, from
+    ``near_chars`` characters on, differs only in one word that takes up to a fifth of the line and in white
+    space. Lines under ``min_chars`` characters always stay. Other columns pass through unless they have one of the two new names. Null texts stay null.
     Documents without an id are compared with the others but keep their lines, as do rows that repeat both
     id and text; rows with one id and different texts count as one document.
     """
-    repeats = repeated_lines(spark, documents.select("doc_id", "text"), min_words, near_words)
+    repeats = repeated_lines(spark, documents.select("doc_id", "text"), min_chars, near_chars)
     kept_columns = [c for c in documents.columns if c.lower() not in ("n_lines", "n_removed", "repeats")]
     joined = documents.select(*(F.col(f"`{c}`") for c in kept_columns)).join(repeats, "doc_id", "left")
     lines = F.split("text", "\n")

@@ -199,18 +199,6 @@ def alike(one: np.ndarray, two: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(one) + len(two) - both)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) that are alike. ``sets`` has the sorted shingles of each key."""
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            right = [alike(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent) for x, y in zip(batch.column("one"), batch.column("two"), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(right, pa.bool_()))
-
-    one, two = (sets.select(F.col("key").alias(k), F.col("shingles").alias(name)) for k, name in (("a", "one"), ("b", "two")))
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(verify, "a long, b long")
-
-
 def _sets_of(documents: DataFrame, wanted: DataFrame, named: DataFrame) -> DataFrame:
     """The sorted shingles of each wanted key, read again from one document that has the set."""
     ids = named.join(wanted, "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("doc_id"))
@@ -225,6 +213,23 @@ def _sets_of(documents: DataFrame, wanted: DataFrame, named: DataFrame) -> DataF
     return texts.mapInArrow(read, "key long, shingles binary").join(wanted, "key", "left_semi").dropDuplicates(["key"])
 
 
+def _verified(spark: SparkSession, documents: DataFrame, named: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs of keys (a, b) whose sets are alike."""
+    if pairs.isEmpty():
+        return pairs
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    sets = stored(spark, _sets_of(documents, wanted, named), "candidate_sets")
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = zip(*([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(name)] for name in ("one", "two")), strict=True)
+            yield batch.select(["a", "b"]).filter(pa.array([alike(x, y, percent) for x, y in both], pa.bool_()))
+
+    one, two = (sets.select(F.col("key").alias(k), F.col("shingles").alias(name)) for k, name in (("a", "one"), ("b", "two")))
+    found = pairs.join(one, "a").join(two, "b").select("a", "b", "one", "two").mapInArrow(verify, "a long, b long")
+    return stored(spark, found, "similar_pairs")
+
+
 def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return rows.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
 
@@ -249,8 +254,7 @@ def similar_documents(spark: SparkSession, documents: DataFrame, percent: int =
     near = shared.join(centres, "shingle").filter(F.col("key") != F.col("c.key"))
     near = near.filter(_possible(percent, F.col("n"), F.col("place"), F.col("c.n"), F.col("c.place")))
     stars = stored(spark, near.groupBy(F.col("key").alias("a")).agg(F.min("c").alias("c")).select("a", F.col("c.key").alias("b")), "star_pairs")
-    sets = stored(spark, _sets_of(documents, shared.select("key").distinct(), named), "candidate_sets")
-    links = stored(spark, _verified(stars, sets, percent), "star_links")
+    links = _verified(spark, documents, named, stars, percent)
     labels = components(spark, links)
 
     grouped = _labelled(shared, labels)
@@ -260,7 +264,7 @@ def similar_documents(spark: SparkSession, documents: DataFrame, percent: int =
     pairs = rest.join(other, "shingle").filter(F.col("component") < F.col("other_component"))
     pairs = pairs.filter(_possible(percent, F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place")))
     pairs = pairs.select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
-    more = stored(spark, _verified(pairs, sets, percent), "pair_links")
+    more = _verified(spark, documents, named, stored(spark, pairs, "pairs"), percent)
     labels = components(spark, links.unionByName(more))
 
     keys = _labelled(named.filter("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")), labels)
