@@ -30,7 +30,7 @@ PATTERNS = {
 }
 NEEDS = {"email": "@", "ip": ".", "phone": "+"}
 """A text without this has no match, so the pattern is not tried."""
-OCTET = r"0*+(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
+OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 PREFIXES = {
     "email": r"(?i)\.(?:com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$",
     "ip": r"^(?!0|10\.|127\.|192\.168\.|255)",
@@ -51,14 +51,17 @@ def _digits(text: Column) -> Column:
 
 
 def _luhn(digits: Column) -> Column:
-    """Whether the check digit fits: every second digit from the right counts double, less 9 if over 9."""
+    """Whether the check digit fits: every second digit from the right counts double, less 9 if over 9.
+
+    No card has over 19 digits.
+    """
     backwards = F.reverse(digits)
     doubled = F.translate(backwards, "0123456789", "0246813579")
     pairs = F.transform(
         F.sequence(F.lit(1), F.length(digits)),
         lambda i: F.when(i % 2 == 1, F.substr(backwards, i, F.lit(1))).otherwise(F.substr(doubled, i, F.lit(1))).cast("int"),
     )
-    return F.aggregate(pairs, F.lit(0), lambda a, b: a + b) % 10 == 0
+    return F.when(F.length(digits) > 19, False).otherwise(F.aggregate(pairs, F.lit(0), lambda a, b: a + b) % 10 == 0)
 
 
 def _holds(kind: str, value: Column) -> Column:
@@ -66,7 +69,7 @@ def _holds(kind: str, value: Column) -> Column:
     if kind == "ip":
         return value.rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$")
     if kind == "card":
-        return F.when(F.length(_digits(value)) > 19, False).otherwise(_luhn(_digits(value)))
+        return _luhn(_digits(value))
     if kind == "phone":
         return F.length(_digits(value)).between(10, 15)
     return F.lit(True)
