@@ -16,6 +16,7 @@ from formcast.operators.encoding import category_win_rates as win_rate_lookup
 from formcast.operators.encoding import target_encode as encode_columns
 from formcast.operators.encoding import target_encode_shared as encode_shared
 from formcast.operators.selection import anova_f_scores, complete_scores, scaling_stats
+from formcast.operators.versions import GAME_KEY, VERSION_ORDER
 from formcast.plans import backtest as bt
 from formcast.plans import coaches, market, models, preprocess, quality, reports
 from formcast.plans import features as feat
@@ -25,8 +26,12 @@ from formcast.sources.store import stored, write_table
 from formcast.sources.tables import GAMES_COLUMNS, read_games, read_line_moves, read_table
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return feat.current_games(read_games(spark, root))
+def _current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current games; with ``columns``, only those besides the key and version, so that only they are read."""
+    games = read_games(spark, root)
+    if columns:
+        games = games.select(*dict.fromkeys([*GAME_KEY, *VERSION_ORDER, *columns]))
+    return feat.current_games(games)
 
 
 def _features(spark: SparkSession, root: str, alpha: float = 0.6) -> DataFrame:
@@ -88,10 +93,10 @@ def write_season_partitions(spark: SparkSession, df: DataFrame, path: str) -> No
     """Overwrite only the Season sub-folders present in ``df`` (dynamic partition overwrite).
 
     The overwrite mode is an option of this write alone, so other jobs sharing the session keep theirs.
-    Rows are shuffled by Season first so each task writes the files of few seasons.
+    Rows are first brought together by Season; a season larger than a task's share is split over several.
     """
     (
-        df.repartition("Season")
+        df.hint("rebalance", F.col("Season"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("Season")
@@ -370,23 +375,25 @@ def coach_tenure_overlaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def team_season_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.team_season_summary(_current(spark, root))
+    return reports.team_season_summary(
+        _current(spark, root, "PF", "PA", "Total_Yards", "Turnovers", "Time_of_Possession")
+    )
 
 
 def standings(spark: SparkSession, root: str) -> DataFrame:
-    return reports.standings(_current(spark, root), read_table(spark, root, "teams"))
+    return reports.standings(_current(spark, root, "Tm", "PF", "PA"), read_table(spark, root, "teams"))
 
 
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
-    return reports.head_to_head(_current(spark, root))
+    return reports.head_to_head(_current(spark, root, "Opp", "PF", "PA", "Game_Date"))
 
 
 def home_field_advantage(spark: SparkSession, root: str) -> DataFrame:
-    return reports.home_field_advantage(_current(spark, root))
+    return reports.home_field_advantage(_current(spark, root, "Link", "HA", "Stadium", "PF", "PA"))
 
 
 def win_streaks(spark: SparkSession, root: str) -> DataFrame:
-    return reports.win_streaks(_current(spark, root))
+    return reports.win_streaks(_current(spark, root, "PF", "PA"))
 
 
 def strength_of_schedule(spark: SparkSession, root: str) -> DataFrame:

@@ -26,13 +26,14 @@ def latest_versions(
     With ``versions_col`` the number of input rows of the key is added under that name.
     """
     columns = df.columns
-    others = [c for c in columns if c not in order]
+    others = [c for c in columns if c not in order and c not in key]
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])
     aggs = [F.max(packed).alias("_latest")]
     if versions_col:
         aggs.append(F.count(F.lit(1)).alias(versions_col))
     grouped = df.groupBy(*key).agg(*aggs)
-    out = [F.col(f"_latest.{c}").alias(c) for c in columns]
+    # Keys come from the grouping itself, so filters on them reach the scan.
+    out = [F.col(c) if c in key else F.col(f"_latest.{c}").alias(c) for c in columns]
     if versions_col:
         out.append(F.col(versions_col))
     return grouped.select(*out)

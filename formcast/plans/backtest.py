@@ -285,16 +285,18 @@ def season_backtest(model_rows: DataFrame, train_weeks: int = TRAIN_WEEKS, k: in
 
 
 def season_backtest_table(result: BacktestResult) -> DataFrame:
-    """One row per season: counts, selection, F of the best selected candidate, model and metrics."""
+    """One row per season: counts, selection, F of the best selected candidate, model and metrics.
+
+    A season without validation rows has only its counts, like one whose model could not be fitted.
+    """
+    tested = F.col("intercept").isNotNull() & (F.col("validation_rows") > 0)
+    found = {
+        "selected": F.col("selected"),
+        "f_score": F.array_max("f_scores"),
+        **{c: F.col(c) for c in ("intercept", "coefficients", *metrics.METRICS)},
+    }
     return result.fold_metrics.select(
-        "Season",
-        "training_rows",
-        "validation_rows",
-        "selected",
-        F.array_max("f_scores").alias("f_score"),
-        "intercept",
-        "coefficients",
-        *metrics.METRICS,
+        "Season", "training_rows", "validation_rows", *(F.when(tested, value).alias(name) for name, value in found.items())
     )
 
 

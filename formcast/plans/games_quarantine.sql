@@ -14,7 +14,7 @@ UNION ALL
 SELECT games_id, 'cover', CAST(Beat_Spread AS VARCHAR)
 FROM games WHERE Beat_Spread IS DISTINCT FROM CAST(PF - PA + Spread > 0 AS INTEGER)
 UNION ALL
-SELECT games_id, 'nan', concat_ws(',', CASE WHEN isnan(Duration) THEN 'Duration' END, CASE WHEN isnan(Third_Down_Conv_) THEN 'Third_Down_Conv_' END, CASE WHEN isnan(Fourth_Down_Conv_) THEN 'Fourth_Down_Conv_' END, CASE WHEN isnan(Time_of_Possession) THEN 'Time_of_Possession' END, CASE WHEN isnan(Spread) THEN 'Spread' END, CASE WHEN isnan(Over_Under) THEN 'Over_Under' END, CASE WHEN isnan(Temperature) THEN 'Temperature' END, CASE WHEN isnan(Humidity) THEN 'Humidity' END, CASE WHEN isnan(Wind) THEN 'Wind' END)
+SELECT games_id, 'nan', 'NaN'
 FROM games WHERE isnan(Duration) OR isnan(Third_Down_Conv_) OR isnan(Fourth_Down_Conv_) OR isnan(Time_of_Possession) OR isnan(Spread) OR isnan(Over_Under) OR isnan(Temperature) OR isnan(Humidity) OR isnan(Wind)
 UNION ALL
 SELECT games_id, 'possession', CAST(Time_of_Possession AS VARCHAR)

@@ -60,9 +60,6 @@ def quarantine_reasons(games: DataFrame) -> DataFrame:
     week = F.col("Game_Week")
     pf_gt_pa = (F.col("PF") > F.col("PA")).cast("int")
     cover = (F.col("PF") - F.col("PA") + F.col("Spread") > 0).cast("int")
-    nan_cols = F.filter(
-        F.array(*[F.when(F.isnan(c), F.lit(c)) for c in GAMES_DOUBLE_COLUMNS]), lambda x: x.isNotNull()
-    )
     top = F.col("Time_of_Possession")
     rules = [
         ("week", week.isNull() | (week < 1) | (week > MAX_WEEK), _as_text(week)),
@@ -70,7 +67,7 @@ def quarantine_reasons(games: DataFrame) -> DataFrame:
         ("record", F.coalesce(~F.col("Record").rlike(RECORD_PATTERN), F.lit(True)), F.col("Record")),
         ("result", ~F.col("Result").eqNullSafe(pf_gt_pa), _as_text(F.col("Result"))),
         ("cover", ~F.col("Beat_Spread").eqNullSafe(cover), _as_text(F.col("Beat_Spread"))),
-        ("nan", any_nan(GAMES_DOUBLE_COLUMNS), F.array_join(nan_cols, ",")),
+        ("nan", any_nan(GAMES_DOUBLE_COLUMNS), F.lit("NaN")),
         ("possession", ~F.isnan(top) & ((top < 0) | (top > 3600)), _as_text(top)),
     ]
     entries = [

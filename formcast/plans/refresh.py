@@ -7,9 +7,12 @@ All state lives in increments tables under one state folder:
 - ``current``: each run's valid rows, reduced to the latest version per key,
 - ``features`` and ``feature_marks``: feature rows rebuilt for the team seasons each run touched.
 
-A run's id is derived from the watermark it ingests up to, so a run that stops part-way and is started
-again writes the same increments, skips those already committed, and records itself in ``runs`` only
-at the end. Rows are new when scraped after the last recorded watermark.
+- ``planned``: the watermark each run set out to reach, written before anything else.
+
+A run's id is derived from the watermark it ingests up to. A run that stopped part-way is finished first, up
+to its planned watermark: it writes the same increments and skips those already committed, also when new rows
+have arrived since. Only then are newer rows ingested. Rows are new when scraped after the last recorded
+watermark.
 """
 
 from __future__ import annotations
@@ -30,37 +33,56 @@ RUNS_SCHEMA = T.StructType(
 )
 
 
-def last_watermark(spark: SparkSession, state: str):
-    runs = read_increments(spark, f"{state}/runs")
+def last_watermark(spark: SparkSession, state: str, table: str = "runs"):
+    runs = read_increments(spark, f"{state}/{table}")
     if runs is None:
         return None
     return runs.agg(F.max("watermark")).first()[0]
 
 
+BACKTEST_SCHEMA = (
+    "Season int, training_rows long, validation_rows long, selected array<string>, f_score double, intercept double, "
+    "coefficients array<double>, accuracy double, precision double, recall double, f1 double, roc_auc double"
+)
+
+
+def _newer(games: DataFrame, since) -> DataFrame:
+    return games if since is None else games.where(F.col("scraped_at") > F.lit(since))
+
+
+def _run_id(upto) -> str:
+    return "r" + upto.strftime("%Y%m%d%H%M%S%f")
+
+
+def _record(spark: SparkSession, upto, state: str, table: str) -> None:
+    apply_batch(spark, spark.createDataFrame([(_run_id(upto), upto)], RUNS_SCHEMA), f"{state}/{table}", _run_id(upto))
+
+
+def _ingest(spark: SparkSession, new: DataFrame, upto, state: str) -> None:
+    run_id = _run_id(upto)
+    valid, bad = split_valid(new)
+    apply_batch(spark, bad, f"{state}/quarantine", run_id)
+    touched = apply_games(spark, valid, f"{state}/current", run_id)
+    rebuild_team_seasons(
+        spark, f"{state}/current", touched, feat.feature_table, f"{state}/features", f"{state}/feature_marks", run_id
+    )
+    _record(spark, upto, state, "runs")
+
+
 def refresh(spark: SparkSession, games: DataFrame, state: str) -> DataFrame:
     """One run over ``games`` (raw, all versions); returns the season backtest over all rows seen."""
-    since = last_watermark(spark, state)
-    new = games if since is None else games.where(F.col("scraped_at") > F.lit(since))
+    since, planned = last_watermark(spark, state), last_watermark(spark, state, "planned")
+    if planned is not None and (since is None or planned > since):
+        _ingest(spark, _newer(games, since).where(F.col("scraped_at") <= F.lit(planned)), planned, state)
+        since = planned
+    new = _newer(games, since)
     upto = new.agg(F.max("scraped_at")).first()[0]
     if upto is not None:
-        run_id = "r" + upto.strftime("%Y%m%d%H%M%S%f")
-        valid, bad = split_valid(new)
-        apply_batch(spark, bad, f"{state}/quarantine", run_id)
-        touched = apply_games(spark, valid, f"{state}/current", run_id)
-        rebuild_team_seasons(
-            spark,
-            f"{state}/current",
-            touched,
-            feat.feature_table,
-            f"{state}/features",
-            f"{state}/feature_marks",
-            run_id,
-        )
-        apply_batch(spark, spark.createDataFrame([(run_id, upto)], RUNS_SCHEMA), f"{state}/runs", run_id)
+        _record(spark, upto, state, "planned")
+        _ingest(spark, new.where(F.col("scraped_at") <= F.lit(upto)), upto, state)
     features = _latest_rebuild(spark, f"{state}/features", f"{state}/feature_marks")
     if features is None:
-        empty = spark.createDataFrame([], "Season int")
-        return empty
+        return spark.createDataFrame([], BACKTEST_SCHEMA)
     model_rows = feat.model_rows(features)
     result = bt.season_backtest(model_rows)
     return stored(spark, bt.season_backtest_table(result), "nightly_backtest")
