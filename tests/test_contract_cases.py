@@ -43,7 +43,8 @@ def test_standings_read_their_columns_and_only_the_wanted_season(spark, small):
 
 
 def test_stopped_refresh_finishes_before_newer_rows(spark, small, monkeypatch):
-    games = read_table(spark, small, "games")
+    # Every fiftieth row gets an impossible week, so that there is something to quarantine.
+    games = read_table(spark, small, "games").withColumn("Game_Week", F.when(F.col("games_id") % 50 == 0, 99).otherwise(F.col("Game_Week")))
     times = games.withColumn("scraped_at", F.col("scraped_at").cast("timestamp")).cache()
     half = times.agg(F.percentile_approx(F.col("scraped_at").cast("long"), 0.5)).first()[0]
     early = times.where(F.col("scraped_at").cast("long") <= half)
