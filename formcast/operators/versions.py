@@ -1,14 +1,13 @@
 """Latest-version selection for re-scraped rows.
 
 A logical key may be scraped many times; the current row is the one with the greatest version order
-(``scraped_at``, then ``games_id``). The selection is an aggregate, ``max(struct(order..., row...))``, so
-Spark combines copies inside each map task before the shuffle: a key with a huge number of re-scrapes
-costs one buffered row per task, not one task holding all of its copies.
+(``scraped_at``, then ``games_id``). Spark drops older copies inside each map task before the shuffle, so a key
+with a huge number of re-scrapes doesn't land whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 GAME_KEY = ["FullTeam", "Season", "Game_Week"]
@@ -23,20 +22,16 @@ def latest_versions(
 ) -> DataFrame:
     """One row per ``key`` (nulls compare equal): the row greatest in ``order``, all columns unchanged.
 
-    With ``versions_col`` the number of input rows of the key is added under that name.
+    Columns that the caller doesn't use aren't read, and filters on the key reach the scan. With
+    ``versions_col`` the number of input rows of the key is added under that name, by an aggregate that needs
+    every column.
     """
-    columns = df.columns
-    others = [c for c in columns if c not in order and c not in key]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in others])
-    aggs = [F.max(packed).alias("_latest")]
-    if versions_col:
-        aggs.append(F.count(F.lit(1)).alias(versions_col))
-    grouped = df.groupBy(*key).agg(*aggs)
-    # Keys come from the grouping itself, so filters on them reach the scan.
-    out = [F.col(c) if c in key else F.col(f"_latest.{c}").alias(c) for c in columns]
     if versions_col:
-        out.append(F.col(versions_col))
-    return grouped.select(*out)
+        packed = F.struct(*order, *[c for c in df.columns if c not in order and c not in key])
+        grouped = df.groupBy(*key).agg(F.max(packed).alias("_latest"), F.count(F.lit(1)).alias(versions_col))
+        return grouped.select(*[F.col(c) if c in key else F.col(f"_latest.{c}") for c in df.columns], versions_col)
+    newest_first = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
+    return df.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
 def first_and_latest(

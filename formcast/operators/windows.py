@@ -11,19 +11,12 @@ Exponentially weighted means are expanding and bias-adjusted: with ``beta = 1 -
 A null value adds nothing but still ages older rows, so its own row repeats the previous mean. The lagged
 form is the same mean over rows i < t.
 
-Two evaluations give the same value. Multiplying numerator and denominator by ``beta^-t`` turns the
-weights into ``(1/beta)^i``, which do not depend on the current row, so the mean is a ratio of two running
-window sums: linear in the group length and free of per-row arrays. The weights grow with the row number,
-so this form is used only for groups short enough that they stay far from overflow (a few hundred rows at
-``alpha = 0.6``; a season of weekly games is under twenty). Longer groups fold the group's history array
-with the recurrence ``num = beta * num + x``, ``den = beta * den + 1``, which has no powers at all. Rows
-are routed by their group's size, so both kinds of group may occur in one table.
+Each row folds the history of its group, an array that all columns share, so the value of a row depends on
+the rows before it alone. A group is expected to be short, like a season of weekly games.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -50,67 +43,19 @@ def lag_keep_singleton(c: str, entity: list[str], order: list[Column], keep_sing
 
 
 def _fold_ewma(history: Column, field: str, beta: float) -> Column:
-    """Fold a history array of structs into the weighted mean of ``field``."""
-    b = F.lit(float(beta))
-    start = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
+    """Fold a history array of structs into the weighted mean of ``field``; ``weight`` is that of all rows so far."""
+    start = F.struct(F.lit(None).cast("double").alias("mean"), F.lit(0.0).alias("weight"))
 
     def step(acc: Column, x: Column) -> Column:
         v = x[field].cast("double")
+        older = acc["weight"] * F.lit(float(beta))
+        mean = (older * F.coalesce(acc["mean"], F.lit(0.0)) + v) / (older + 1.0)
         return F.struct(
-            (acc["num"] * b + F.coalesce(v, F.lit(0.0))).alias("num"),
-            (acc["den"] * b + F.when(v.isNull(), F.lit(0.0)).otherwise(F.lit(1.0))).alias("den"),
+            F.coalesce(mean, acc["mean"]).alias("mean"),
+            (older + F.when(v.isNull(), 0.0).otherwise(1.0)).alias("weight"),
         )
 
-    def finish(acc: Column) -> Column:
-        return F.when(acc["den"] > 0, acc["num"] / acc["den"])
-
-    return F.aggregate(history, start, step, finish)
-
-
-def _last_non_null(c: str, w: WindowSpec) -> Column:
-    return F.last(F.col(c), ignorenulls=True).over(w)
-
-
-# Largest weight the running-sum form may reach, leaving room for the values it multiplies.
-MAX_POWER_WEIGHT_LOG10 = 150.0
-
-
-def power_form_rows(beta: float) -> int:
-    """Longest group for which the running-sum form keeps every weight under ``10^150``."""
-    if beta >= 1.0:
-        return 0
-    return int(min(100_000, MAX_POWER_WEIGHT_LOG10 / -math.log10(beta)))
-
-
-def _ewma_power(
-    df: DataFrame, columns: list[str], entity: list[str], order: list[Column], beta: float, end: int, prefix: str
-) -> DataFrame:
-    ordered = group_window(entity, order)
-    frame = ordered.rowsBetween(Window.unboundedPreceding, end)
-    with_rank = df.withColumn("_rank", F.row_number().over(ordered))
-    weight = F.pow(F.lit(1.0 / beta), F.col("_rank"))
-    valid = _valid(entity)
-    means = {}
-    for c in columns:
-        x = F.col(c).cast("double")
-        num = F.sum(F.when(x.isNotNull(), weight * x)).over(frame)
-        den = F.sum(F.when(x.isNotNull(), weight)).over(frame)
-        means[f"{prefix}{c}"] = F.when(valid, num / den)
-    return with_rank.withColumns(means).drop("_rank")
-
-
-def _ewma_fold(
-    df: DataFrame, columns: list[str], entity: list[str], order: list[Column], beta: float, end: int, prefix: str
-) -> DataFrame:
-    w = group_window(entity, order).rowsBetween(Window.unboundedPreceding, end)
-    history = "_history"
-    fields = {c: f"f{i}" for i, c in enumerate(columns)}
-    packed = F.struct(*[F.col(c).alias(fields[c]) for c in columns])
-    with_history = df.withColumn(history, F.collect_list(packed).over(w))
-    valid = _valid(entity)
-    return with_history.withColumns(
-        {f"{prefix}{c}": F.when(valid, _fold_ewma(F.col(history), fields[c], beta)) for c in columns}
-    ).drop(history)
+    return F.aggregate(history, start, step, lambda acc: acc["mean"])
 
 
 def ewma_columns(
@@ -121,42 +66,13 @@ def ewma_columns(
     alpha: float = 0.6,
     lagged: bool = True,
     prefix: str = "EMA_",
-    method: str = "auto",
 ) -> DataFrame:
     """Add ``prefix + c`` for each column: the (lagged) season-to-date weighted mean.
 
     ``alpha = 1`` is the previous non-null value (lagged) or the latest non-null value (inclusive).
-    With ``method="auto"`` rows of groups up to ``power_form_rows`` long use running sums and longer
-    groups fold their history; ``"power"`` and ``"fold"`` force one form, for callers that have already
-    routed rows with ``split_by_group_size``.
     """
-    if not 0.0 < alpha <= 1.0:
-        raise ValueError("alpha must be in (0, 1]")
-    end = -1 if lagged else 0
-    valid = _valid(entity)
-    if alpha == 1.0:
-        w = group_window(entity, order).rowsBetween(Window.unboundedPreceding, end)
-        return df.withColumns({f"{prefix}{c}": F.when(valid, _last_non_null(c, w)).cast("double") for c in columns})
-    beta = 1.0 - alpha
-    if method == "power":
-        return _ewma_power(df, columns, entity, order, beta, end, prefix)
-    if method == "fold":
-        return _ewma_fold(df, columns, entity, order, beta, end, prefix)
-    if method != "auto":
-        raise ValueError(f"unknown method {method!r}")
-    short, long = split_by_group_size(df, entity, power_form_rows(beta))
-    return _ewma_power(short, columns, entity, order, beta, end, prefix).unionByName(
-        _ewma_fold(long, columns, entity, order, beta, end, prefix)
-    )
-
-
-def split_by_group_size(df: DataFrame, entity: list[str], limit: int) -> tuple[DataFrame, DataFrame]:
-    """Rows of groups with at most ``limit`` rows, and rows of larger groups; both keep the group partitioning."""
-    sized = df.withColumn("_group_rows", F.count(F.lit(1)).over(Window.partitionBy(*entity)))
-    return (
-        sized.where(F.col("_group_rows") <= limit).drop("_group_rows"),
-        sized.where(F.col("_group_rows") > limit).drop("_group_rows"),
-    )
+    out, (names,) = ewma_multi(df, columns, entity, order, [alpha], lagged)
+    return out.withColumnsRenamed({names[c]: f"{prefix}{c}" for c in columns})
 
 
 def trailing_means(
@@ -189,27 +105,16 @@ def ewma_multi(
 
     Returns the frame and, per factor, a mapping from input column to the added column name.
     """
+    if not all(0.0 < alpha <= 1.0 for alpha in alphas):
+        raise ValueError("alpha must be in (0, 1]")
     end = -1 if lagged else 0
     w = group_window(entity, order).rowsBetween(Window.unboundedPreceding, end)
-    valid = _valid(entity)
     fields = {c: f"f{i}" for i, c in enumerate(columns)}
     packed = F.struct(*[F.col(c).alias(fields[c]) for c in columns])
-    out = df.withColumn("_history", F.collect_list(packed).over(w))
-    names: list[dict[str, str]] = []
-    added = {}
-    for a, alpha in enumerate(alphas):
-        if not 0.0 < alpha <= 1.0:
-            raise ValueError("alpha must be in (0, 1]")
-        mapping = {}
-        for c in columns:
-            name = f"_ewma{a}_{c}"
-            mapping[c] = name
-            if alpha == 1.0:
-                value = F.element_at(
-                    F.filter(F.transform(F.col("_history"), lambda s: s[fields[c]]), lambda v: v.isNotNull()), -1
-                )
-                added[name] = F.when(valid, value.cast("double"))
-            else:
-                added[name] = F.when(valid, _fold_ewma(F.col("_history"), fields[c], 1.0 - alpha))
-        names.append(mapping)
-    return out.withColumns(added).drop("_history"), names
+    names = [{c: f"_ewma{a}_{c}" for c in columns} for a in range(len(alphas))]
+    means = {
+        names[a][c]: F.when(_valid(entity), _fold_ewma(F.col("_history"), fields[c], 1.0 - alpha))
+        for a, alpha in enumerate(alphas)
+        for c in columns
+    }
+    return df.withColumn("_history", F.collect_list(packed).over(w)).withColumns(means).drop("_history"), names

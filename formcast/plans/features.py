@@ -18,8 +18,6 @@ from formcast.operators.windows import (
     ewma_multi,
     group_window,
     lag_keep_singleton,
-    power_form_rows,
-    split_by_group_size,
     trailing_means,
 )
 from formcast.sources.tables import GAMES_DOUBLE_COLUMNS, nan_to_null
@@ -113,6 +111,15 @@ def current_games(games: DataFrame, versions_col: str | None = None) -> DataFram
     return latest_versions(games, GAME_KEY, ["scraped_at", "games_id"], versions_col)
 
 
+def _has_history() -> Column:
+    """Whether every statistic was seen in an earlier game of the season.
+
+    Told from counts, as Spark would work out the means once more to filter by them.
+    """
+    earlier = group_window(ENTITY, week_order()).rowsBetween(Window.unboundedPreceding, -1)
+    return F.least(*[F.count(F.col(c)).over(earlier) for c in EMA_INPUTS]) > 0
+
+
 def _in_group(df: DataFrame) -> DataFrame:
     return df.where(F.col("FullTeam").isNotNull() & F.col("Season").isNotNull())
 
@@ -125,27 +132,15 @@ def feature_table(current: DataFrame, alpha: float = 0.6) -> DataFrame:
     the game context unchanged.
     """
     rows = _in_group(nan_to_null(current, GAMES_DOUBLE_COLUMNS))
-    if alpha == 1.0:
-        return _form_rows(rows, alpha, "auto")
-    short, long = split_by_group_size(rows, ENTITY, power_form_rows(1.0 - alpha))
-    return _form_rows(short, alpha, "power").unionByName(_form_rows(long, alpha, "fold"))
-
-
-def _form_rows(rows: DataFrame, alpha: float, method: str) -> DataFrame:
-    lag_frame = group_window(ENTITY, week_order()).rowsBetween(Window.unboundedPreceding, -1)
-    counts = {f"_n_{c}": F.count(F.col(c)).over(lag_frame) for c in EMA_INPUTS}
     with_lags = rows.withColumns(
         {
             "_prev_record": lag_keep_singleton("Record", ENTITY, date_order()),
             "_prev_cover": lag_keep_singleton("Beat_Spread", ENTITY, date_order()),
-            **counts,
+            "_complete": _has_history(),
         }
     )
-    complete = F.lit(True)
-    for c in EMA_INPUTS:
-        complete = complete & (F.col(f"_n_{c}") > 0)
-    means = ewma_columns(with_lags, EMA_INPUTS, ENTITY, week_order(), alpha=alpha, lagged=True, method=method)
-    out = means.where(complete).withColumns(
+    means = ewma_columns(with_lags, EMA_INPUTS, ENTITY, week_order(), alpha=alpha, lagged=True)
+    out = means.where("_complete").withColumns(
         {
             "Game_Day": weekday_code("Game_Day"),
             "Record": ratio_to_percent("_prev_record"),
@@ -256,12 +251,7 @@ def model_rows_for_alphas(current: DataFrame, alphas: list[float]) -> DataFrame:
     inputs present) are the same for every factor.
     """
     rows = _in_group(nan_to_null(current, GAMES_DOUBLE_COLUMNS))
-    lag_frame = group_window(ENTITY, week_order()).rowsBetween(Window.unboundedPreceding, -1)
-    complete = F.lit(True)
-    for c in EMA_INPUTS:
-        complete = complete & (F.count(F.col(c)).over(lag_frame) > 0)
-    flagged = rows.withColumn("_complete", complete)
-    means, names = ewma_multi(flagged, EMA_INPUTS, ENTITY, week_order(), alphas, lagged=True)
+    means, names = ewma_multi(rows.withColumn("_complete", _has_history()), EMA_INPUTS, ENTITY, week_order(), alphas, lagged=True)
     per_alpha = [
         F.struct(
             F.lit(float(alpha)).alias("alpha"),
@@ -269,7 +259,7 @@ def model_rows_for_alphas(current: DataFrame, alphas: list[float]) -> DataFrame:
         )
         for a, alpha in enumerate(alphas)
     ]
-    stacked = means.where(F.col("_complete")).select(
+    stacked = means.where("_complete").select(
         "games_id", "FullTeam", "Season", "Game_Week", "Result", "Rest", "Spread", F.explode(F.array(*per_alpha)).alias("_a")
     )
     return stacked.select(

@@ -29,6 +29,14 @@ def test_feature_table_on_stored_current_games_shuffles_once(spark, small):
         assert spec.startswith("FullTeam#"), spec
 
 
+def test_model_table_takes_three_window_steps_and_reads_no_unused_column(spark, small):
+    plan = _static_plan(spark, feat.model_rows(jobs._features(spark, small)))
+    # One more window step picks the latest version of each game.
+    assert len(re.findall(r"[-*)] *Window \[", plan)) <= 4, plan
+    scan = next(line for line in plan.splitlines() if "FileScan" in line)
+    assert "Attendance" not in scan and "Start_Time" not in scan and "Record" not in scan
+
+
 def test_changing_validation_rows_changes_nothing_fitted(spark, small):
     rows = stored(spark, jobs._model_rows(spark, small), "plan_rows")
     flipped = rows.withColumn(

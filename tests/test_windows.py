@@ -87,10 +87,8 @@ def test_trailing_means_use_previous_rows_only(spark):
 def test_long_and_short_groups_in_one_table_match_pandas(spark):
     import random
 
-    from formcast.operators.windows import power_form_rows
-
     rng = random.Random(11)
-    long_len = power_form_rows(0.4) + 25
+    long_len = 400
     long_vals = [None if rng.random() < 0.1 else rng.uniform(-50, 50) for _ in range(long_len)]
     short_vals = [1.0, None, 3.0, 4.0]
     rows = [(i, "L", 1, i + 1, v) for i, v in enumerate(long_vals)]
