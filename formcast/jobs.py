@@ -231,7 +231,7 @@ def category_win_rates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fold_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    folded = bt.season_roles(_model_rows(spark, root)).where(F.col("role").isNotNull())
+    folded = stored(spark, bt.season_roles(_model_rows(spark, root)).where(F.col("role").isNotNull()), "fold_rows")
     return folded, folded.where(F.col("role") == "train")
 
 

@@ -2,8 +2,9 @@
 
 The lookup is a grouped mean of the label per (fold, column, value) over training rows; it is joined
 back with left joins, so a value never seen in training (or a null) encodes as null. A training row's
-own label is part of its encoding. The lookup has one row per distinct category value and fold, so it
-stays small next to the fact rows and Spark broadcasts it when its measured size allows.
+own label is part of its encoding. The lookup has one row per distinct category value and fold. It is
+stored once, and each column's part is broadcast if its row count allows. Callers pass stored rows, as they are
+read both to learn and to encode.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.operators.joins import join_per_fold
+from formcast.sources.store import stored
+
 
 def category_win_rates(train: DataFrame, fold_keys: list[str], columns: list[str], label: str) -> DataFrame:
     """Per (fold, column_name, value): training rows with that value and their mean label."""
@@ -25,10 +29,18 @@ def category_win_rates(train: DataFrame, fold_keys: list[str], columns: list[str
     )
 
 
-def _lookup(rates: DataFrame, fold_keys: list[str], column: str, key_name: str, out_name: str) -> DataFrame:
-    return rates.where(F.col("column_name") == column).select(
-        *fold_keys, F.col("value").alias(key_name), F.col("win_rate").alias(out_name)
-    )
+def _encode(rows: DataFrame, rates: DataFrame, fold_keys: list[str], sources: dict[str, str], prefix: str) -> DataFrame:
+    """Add ``prefix + c`` for each column c of ``sources``, looked up among the values of the column it names."""
+    rates = stored(rows.sparkSession, rates, "win_rates")
+    sizes = {r["column_name"]: r["count"] for r in rates.groupBy("column_name").count().collect()}
+    out = rows
+    for c, source in sources.items():
+        lookup = rates.where(F.col("column_name") == source).select(
+            *fold_keys, F.col("value").alias("_value"), F.col("win_rate").alias(f"{prefix}{c}")
+        )
+        keyed = out.withColumn("_value", F.col(c).cast("string"))
+        out = join_per_fold(keyed, lookup, [*fold_keys, "_value"], "left", sizes.get(source, 0)).drop("_value")
+    return out
 
 
 def target_encode(
@@ -36,12 +48,7 @@ def target_encode(
 ) -> DataFrame:
     """Add ``prefix + c`` for each column: the column's own training-row label mean per value."""
     rates = category_win_rates(train, fold_keys, columns, label)
-    out = rows
-    for c in columns:
-        key = f"_key_{c}"
-        lookup = _lookup(rates, fold_keys, c, key, f"{prefix}{c}")
-        out = out.withColumn(key, F.col(c).cast("string")).join(lookup, [*fold_keys, key], "left").drop(key)
-    return out
+    return _encode(rows, rates, fold_keys, {c: c for c in columns}, prefix)
 
 
 def target_encode_shared(
@@ -56,9 +63,4 @@ def target_encode_shared(
     """Encode ``entity`` and ``other`` with one lookup learned from ``entity``: the other column then
     carries that team's own training win rate."""
     rates = category_win_rates(train, fold_keys, [entity], label)
-    out = rows
-    for c in (entity, other):
-        key = f"_key_{c}"
-        lookup = _lookup(rates, fold_keys, entity, key, f"{prefix}{c}")
-        out = out.withColumn(key, F.col(c).cast("string")).join(lookup, [*fold_keys, key], "left").drop(key)
-    return out
+    return _encode(rows, rates, fold_keys, {entity: entity, other: entity}, prefix)

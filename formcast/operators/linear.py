@@ -1,10 +1,9 @@
 """Per-fold linear models fitted on all folds at once: L2-regularised logistic regression and least squares.
 
-Data never leaves the executors. Each pass over the training rows is one grouped aggregate that returns,
-per fold, the sufficient statistics of the current iterate (loss, gradient and Hessian sums for the
-logistic model; ``X'X`` and ``X'y`` for least squares). Those are ``folds x (p + 1)^2`` numbers, so the
-driver solves the small per-fold systems, like MLlib's optimisers do, and sends the next coefficients back
-as a small table joined on the fold keys.
+The rows stay on the executors. For the logistic model each task sums up, per fold, the loss, gradient and
+Hessian of the current iterate with numpy, and Spark adds the tasks' sums; least squares aggregates ``X'X`` and
+``X'y``. Those are ``folds x (p + 1)^2`` numbers, so the driver solves the small per-fold systems, like MLlib's
+optimisers do, and sends the next coefficients back with the next pass.
 
 Inputs are a DataFrame with the fold key columns, a 0/1 label and feature columns ``x0 .. x{K-1}``
 (doubles, no nulls). A fold whose features are fewer than ``K`` pads the rest with zeros: a zero column
@@ -17,9 +16,11 @@ the order of rows or partitions.
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,18 +31,32 @@ def feature_names(k: int) -> list[str]:
     return [f"x{j}" for j in range(k)]
 
 
-def _softplus(m: Column) -> Column:
-    """log(1 + exp(m)) without overflow."""
-    return F.greatest(m, F.lit(0.0)) + F.log1p(F.exp(-F.abs(m)))
+def _derivatives(x: np.ndarray, y: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """Log-loss of the rows at ``beta``, its gradient and its Hessian, in one array."""
+    margin = x @ beta
+    p = np.exp(-np.logaddexp(0, -margin))
+    loss = np.logaddexp(0, margin).sum() - y @ margin
+    return np.concatenate([[loss], x.T @ (p - y), ((x.T * (p * (1 - p))) @ x).ravel()])
 
 
-def _coef_table(
-    spark: SparkSession, fold_keys: list[str], key_types: list[T.DataType], betas: dict, k: int
-) -> DataFrame:
-    fields = [T.StructField(c, t) for c, t in zip(fold_keys, key_types)]
-    fields += [T.StructField(f"b{j}", T.DoubleType()) for j in range(k + 1)]
-    rows = [(*key, *[float(v) for v in beta]) for key, beta in betas.items()]
-    return spark.createDataFrame(rows, T.StructType(fields))
+def _derivative_sums(rows: DataFrame, fold_keys: list[str], betas: dict[tuple, np.ndarray], k: int) -> dict:
+    """Per fold in ``betas``: loss, gradient and Hessian over its rows (fold keys, ``_y`` and the features)."""
+
+    def task_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = defaultdict(lambda: np.zeros(1 + (k + 1) + (k + 1) ** 2))
+        for batch in batches:
+            for key, fold in batch.groupby(fold_keys):
+                if key in betas:
+                    x = np.column_stack([np.ones(len(fold)), fold[feature_names(k)].to_numpy()])
+                    totals[key] += _derivatives(x, fold["_y"].to_numpy(), betas[key])
+        for key, sums in totals.items():
+            yield pd.DataFrame({**dict(zip(fold_keys, key)), "_at": np.arange(len(sums)), "_sum": sums})
+
+    schema = T.StructType([*[rows.schema[c] for c in fold_keys], T.StructField("_at", T.IntegerType()), T.StructField("_sum", T.DoubleType())])
+    out = defaultdict(lambda: np.zeros(1 + (k + 1) + (k + 1) ** 2))
+    for row in rows.mapInPandas(task_sums, schema).groupBy(*fold_keys, "_at").agg(F.sum("_sum").alias("_sum")).collect():
+        out[_key_of(row, fold_keys)][row["_at"]] = row["_sum"]
+    return {key: (v[0], v[1 : k + 2], v[k + 2 :].reshape(k + 1, k + 1)) for key, v in out.items()}
 
 
 def attach_coefficients(df: DataFrame, coefs: DataFrame, fold_keys: list[str], folds: int) -> DataFrame:
@@ -80,48 +95,20 @@ def fit_logistic(
     last step without another pass: Newton's method converges quadratically near the optimum, so the
     remaining error is of the order of the step squared.
 
-    Folds with no rows or a single class get no row. ``train`` should be a stored or cached table, since
+    Folds with a null key or a single class get no row. A fold that needs more than ``max_iter`` passes is an
+    error. ``train`` should be a stored or cached table, since
     every Newton pass reads it again.
     """
     spark = train.sparkSession
     xs = feature_names(k)
     rows = train.select(*fold_keys, F.col(label).cast("double").alias("_y"), *xs)
     key_types = _key_types(rows, fold_keys)
-    design = [F.lit(1.0)] + [F.col(x) for x in xs]
-
-    def stats_pass(betas: dict) -> dict:
-        coefs = _coef_table(spark, fold_keys, key_types, betas, k)
-        joined = attach_coefficients(rows, coefs, fold_keys, len(betas))
-        m = margin_expr(k)
-        margins = joined.select(*fold_keys, "_y", *xs, m.alias("_m"))
-        prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))
-        scored = margins.select(
-            *fold_keys,
-            *xs,
-            (_softplus(F.col("_m")) - F.col("_y") * F.col("_m")).alias("_loss"),
-            (prob - F.col("_y")).alias("_r"),
-            (prob * (F.lit(1.0) - prob)).alias("_q"),
-        )
-        r, q = F.col("_r"), F.col("_q")
-        aggs = [F.sum("_loss").alias("loss")]
-        aggs += [F.sum(r * design[i]).alias(f"g{i}") for i in range(k + 1)]
-        aggs += [F.sum(q * design[i] * design[j]).alias(f"h{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
-        out = {}
-        for row in scored.groupBy(*fold_keys).agg(*aggs).collect():
-            g = np.array([row[f"g{i}"] for i in range(k + 1)], dtype=float)
-            h = np.zeros((k + 1, k + 1))
-            for i in range(k + 1):
-                for j in range(i, k + 1):
-                    h[i, j] = h[j, i] = row[f"h{i}_{j}"]
-            out[_key_of(row, fold_keys)] = (float(row["loss"]), g, h)
-        return out
-
     counts = rows.groupBy(*fold_keys).agg(
         F.count(F.lit(1)).alias("n"), F.sum("_y").alias("pos")
     ).collect()
     n_by_fold = {}
     for row in counts:
-        if row["n"] > 0 and 0 < row["pos"] < row["n"]:
+        if 0 < row["pos"] < row["n"] and None not in _key_of(row, fold_keys):
             n_by_fold[_key_of(row, fold_keys)] = int(row["n"])
     penalty = np.full(k + 1, l2)
     penalty[0] = 0.0
@@ -139,7 +126,7 @@ def fit_logistic(
     for _ in range(max_iter):
         if not trial:
             break
-        stats = stats_pass(trial)
+        stats = _derivative_sums(rows, fold_keys, trial, k)
         next_trial = {}
         for key, beta in trial.items():
             loss, g, h = stats[key]
@@ -163,8 +150,8 @@ def fit_logistic(
             else:
                 next_trial[key] = beta - step
         trial = next_trial
-    for key, beta in trial.items():
-        done[key] = accepted[key][0] if key in accepted else beta
+    if trial:
+        raise RuntimeError(f"no convergence within {max_iter} passes for the folds {sorted(trial, key=str)}")
     return _result_table(spark, fold_keys, key_types, done, n_by_fold)
 
 
@@ -239,7 +226,3 @@ def linear_score(df: DataFrame, fits: DataFrame, fold_keys: list[str], k: int, f
 
 def sigmoid(c: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-c))
-
-
-def logistic_probability(margin: float) -> float:
-    return 1.0 / (1.0 + math.exp(-margin))

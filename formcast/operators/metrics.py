@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formcast.operators.joins import join_per_fold
+
 METRICS = ["accuracy", "precision", "recall", "f1", "roc_auc"]
 
 # Score buckets for the exact AUC's running sums.
@@ -120,9 +122,12 @@ def approx_auc(
     edges = rows.groupBy(*fold_keys).agg(
         F.percentile_approx(F.col(score), probs, accuracy).alias("_edges")
     )
-    bucketed = rows.join(edges, fold_keys, "inner").withColumn(
-        "_bucket", F.size(F.filter(F.col("_edges"), lambda e: e < F.col(score)))
+    # The number of edges below the score, by halving steps.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(buckets.bit_length()))])
+    below = F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(F.col("_edges"), at + step - 1) < F.col(score), at + step).otherwise(at)
     )
+    bucketed = join_per_fold(rows, edges, fold_keys).withColumn("_bucket", below)
     y = F.col(label)
     counts = bucketed.groupBy(*fold_keys, "_bucket").agg(
         F.count_if(y == 1).alias("_pos"), F.count_if(y == 0).alias("_neg")

@@ -201,8 +201,9 @@ def run_backtest(
     complete = F.lit(True)
     for x in xs:
         complete = complete & F.col(x).isNotNull()
+    # Validation rows that lack a selected value are listed without a prediction.
     design = stored(
-        spark, design.where(complete).select("games_id", *fit_keys, "role", label, *xs), f"{name}_design"
+        spark, design.where(complete | (F.col("role") == "validation")).select("games_id", *fit_keys, "role", label, *xs), f"{name}_design"
     )
     training = design.where(F.col("role") == "train")
     if model == "logistic":
@@ -232,9 +233,9 @@ def run_backtest(
         ranking.alias("_ranking"),
     )
     predictions = stored(spark, predictions, f"{name}_predictions")
-    conf = metrics.confusion_metrics(predictions, fit_keys, label, "predicted")
+    conf = metrics.confusion_metrics(predictions.where(F.col("probability").isNotNull()), fit_keys, label, "predicted")
     auc = metrics.exact_auc(predictions, fit_keys, label, "_ranking").select(*fit_keys, "roc_auc")
-    counted = design if count_used_rows else base
+    counted = design.where(complete) if count_used_rows else base
     count_keys = fit_keys if count_used_rows else fold_keys
     counts = counted.groupBy(*count_keys).agg(
         F.count_if(F.col("role") == "train").alias("training_rows"),

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from formcast import jobs
-from formcast.plans.backtest import season_backtest, season_backtest_table
+from formcast.plans.backtest import CANDIDATES, fold_predictions, season_backtest, season_backtest_table
 from formcast.plans.features import current_games, feature_table, model_rows
 from formcast.plans.quality import quarantine_reasons
 from formcast.plans.refresh import refresh
@@ -63,3 +63,15 @@ def test_stopped_refresh_finishes_before_newer_rows(spark, small, monkeypatch):
     bad = read_increments(spark, f"{state}/quarantine")
     assert bad.count() == bad.select("games_id").distinct().count() > 0
     assert read_increments(spark, f"{state}/runs").count() == 2
+
+
+def test_validation_row_without_the_selected_value_has_no_prediction(spark):
+    # Rest decides every result, so it is selected.
+    rows = [(i, 2020, w, i % 2, None if i == 59 else float(i % 2 * 7 + i % 3)) for i in range(60) for w in [1 + i // 4]]
+    table = spark.createDataFrame(rows, "games_id long, Season int, Game_Week int, Result int, Rest double")
+    table = table.withColumns({c: F.lit(1.0) for c in CANDIDATES if c != "Rest"})
+    result = season_backtest(table)
+    found = {r["games_id"]: r["probability"] for r in fold_predictions(result).collect()}
+    assert set(found) == set(range(32, 60))
+    assert [i for i, p in found.items() if p is None] == [59]
+    assert result.fold_metrics.first()["accuracy"] == 1.0

@@ -37,6 +37,14 @@ def test_approx_auc_is_close(spark):
     assert abs(got - _brute_auc([(y, s) for _, y, s in data])) < 0.01
 
 
+def test_approx_auc_of_crowded_scores(spark):
+    rng = random.Random(5)
+    data = [(0, int(rng.random() < s), 0.5 + s * 1e-9) for s in (rng.random() for _ in range(2000))]
+    data += [(0, 1, 0.0), (0, 0, 1.0)]
+    got = approx_auc(spark.createDataFrame(data, "fold int, y int, s double"), ["fold"], "y", "s").first()["auc"]
+    assert abs(got - _brute_auc([(y, s) for _, y, s in data])) < 0.002
+
+
 def test_confusion_metrics_zero_denominators(spark):
     rows = [(0, 1, 0), (0, 0, 0), (1, 1, 1), (1, 0, 1), (1, 1, 0)]
     df = spark.createDataFrame(rows, "fold int, y int, p int")
