@@ -51,23 +51,8 @@ def name_key(c: str | Column) -> Column:
     return F.lower(collapse_spaces(c))
 
 
-def blank_to_null(c: str | Column) -> Column:
-    col = _col(c)
-    return F.when(col != "", col)
-
-
 def link_kickoff(link: str | Column) -> Column:
     """Kick-off time of a game: 13:00 on the yyyymmdd date that follows '/games/' in its link."""
     digits = F.regexp_extract(_col(link), r"/games/([0-9]{8})", 1)
     stamp = F.try_to_timestamp(F.when(digits != "", F.concat(digits, F.lit("13"))), F.lit("yyyyMMddHH"))
     return stamp
-
-
-def pf_pa_outcome(pf: str | Column = "PF", pa: str | Column = "PA") -> tuple[Column, Column, Column]:
-    """(win, loss, tie) indicators as ints from points for and against."""
-    pf_c, pa_c = _col(pf), _col(pa)
-    return (
-        (pf_c > pa_c).cast("int"),
-        (pf_c < pa_c).cast("int"),
-        (pf_c == pa_c).cast("int"),
-    )

@@ -118,9 +118,6 @@ def quality_report(games: DataFrame) -> DataFrame:
     )
 
 
-GAME_CHECKS = ["count", "teams", "score", "result", "spread", "date", "possession", "home"]
-
-
 def game_pair_consistency(current: DataFrame) -> DataFrame:
     """Links whose current rows are not exactly two mirrored rows, with the names of failed checks."""
     fields = ["games_id", "FullTeam", "Opp", "PF", "PA", "Result", "Spread", "Game_Date", "Season", "Time_of_Possession", "HA"]
