@@ -57,10 +57,9 @@ def _counted(documents: DataFrame, meetings: int) -> DataFrame:
     return documents.select("text", "target").mapInArrow(count, "meeting int, grams binary, every binary, target binary")
 
 
-def count_ngrams(documents: DataFrame) -> DataFrame:
+def count_ngrams(documents: DataFrame, text_bytes: int) -> DataFrame:
     """Words and word pairs that occur at least twice: (gram, every, target), counted over all of ``documents``."""
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    meetings = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // 3 // MEET + 1)
+    meetings = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_bytes // 3 // MEET + 1)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [[np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)] for batch in batches for name, kind in (("grams", np.uint64), ("every", np.uint32), ("target", np.uint32))]
@@ -108,9 +107,9 @@ class Models:
         return -np.log(np.where(before > 0, PAIRS * after + (1 - PAIRS) * alone, alone))
 
 
-def fit_models(spark: SparkSession, documents: DataFrame, size: int = MODEL_SIZE) -> Models:
-    """Count ``documents`` (text and target, a boolean) and keep the ``size`` n-grams that occur most, ties all left out."""
-    grams = stored(spark, count_ngrams(documents), "ngram_counts")
+def fit_models(spark: SparkSession, documents: DataFrame, text_bytes: int, size: int = MODEL_SIZE) -> Models:
+    """Count ``documents`` (text and target, a boolean; about ``text_bytes`` of text) and keep the ``size`` n-grams that occur most, ties all left out."""
+    grams = stored(spark, count_ngrams(documents, text_bytes), "ngram_counts")
     times = grams.groupBy(F.least("every", F.lit(100_000)).alias("every")).count().orderBy(F.desc("every")).collect()
     kept, least = 0, 100_001
     for row in times:
@@ -125,15 +124,19 @@ def fit_models(spark: SparkSession, documents: DataFrame, size: int = MODEL_SIZE
     return Models(grams.view(np.uint64)[order], counts, counts.sum(0) / 2)
 
 
-def score_by_difference(spark: SparkSession, documents: DataFrame, size: int = MODEL_SIZE) -> DataFrame:
-    """Per row of ``documents`` (doc_id, text, target): doc_id, n_tokens, target_loss, background_loss and score.
+def score_by_difference(spark: SparkSession, documents: DataFrame, target: DataFrame, size: int = MODEL_SIZE) -> DataFrame:
+    """Per row of ``documents`` (doc_id and text): doc_id, n_tokens, target_loss, background_loss and score.
 
     Losses are means per word in nats; score is background_loss - target_loss, higher for texts more like the
-    target ones. Texts that are null or have no words have 0 tokens and null losses. A null target counts as
-    false. Other columns are ignored.
+    target ones, which are those whose doc_id is in ``target``. Texts that are null or have no words have 0
+    tokens and null losses. Other columns are ignored.
     """
+    # Measured before the join, which deals out all texts.
+    text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    marked = target.select("doc_id", F.lit(True).alias("target")).distinct()
+    documents = documents.select("doc_id", "text").join(marked, "doc_id", "left")
     documents = documents.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-    models = spark.sparkContext.broadcast(fit_models(spark, documents, size))
+    models = spark.sparkContext.broadcast(fit_models(spark, documents, text_bytes, size))
     names = ["target_loss", "background_loss", "score"]
     schema = StructType([documents.schema["doc_id"], StructField("n_tokens", LongType()), *(StructField(n, DoubleType()) for n in names)])
     arrow = to_arrow_schema(schema)

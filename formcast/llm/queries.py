@@ -40,9 +40,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Likeness to the documents labelled good, against all documents."""
-    good = read(spark, tables_dir, "labels").filter("quality = 1").select("doc_id", F.lit(True).alias("target")).distinct()
-    documents = read(spark, tables_dir, "documents").select("doc_id", "text")
-    return score_by_difference(spark, documents.join(good, "doc_id", "left"))
+    return score_by_difference(spark, read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels").filter("quality = 1"))
 
 
 def similar_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,9 +62,10 @@ def test_target_like_texts_score_higher(spark):
     special = [prose(rng, LETTERS["en"], 1) for _ in range(200)]
     texts = [" ".join(rng.choices(special if i % 3 == 0 else common, k=60)) for i in range(300)]
     rows = [(i, t, True if i % 3 == 0 and i % 2 else None) for i, t in enumerate(texts)] + [(300, None, None), (301, "", True), (302, "word", True)]
-    found = {r["doc_id"]: r for r in score_by_difference(spark, spark.createDataFrame(rows, "doc_id long, text string, target boolean")).collect()}
+    documents = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
+    found = {r["doc_id"]: r for r in score_by_difference(spark, documents, documents.filter("target")).collect()}
     unseen = {i: found[i]["score"] for i in range(300) if i % 3 or not i % 2}
     assert min(s for i, s in unseen.items() if i % 3 == 0) > max(s for i, s in unseen.items() if i % 3)
     assert found[300]["n_tokens"] == 0 and found[300]["score"] is None and found[302]["n_tokens"] == 1
     empty = spark.createDataFrame([], "doc_id long, text string, target boolean")
-    assert score_by_difference(spark, empty).count() == 0
+    assert score_by_difference(spark, empty, empty).count() == 0
