@@ -29,30 +29,44 @@ PAIRS = 0.6
 _PAIR = np.uint64(0xA0761D6478BD642F)
 
 
+def _singles(words: Words) -> np.ndarray:
+    """Number of each word: a hash of 63 bits, like that of a pair."""
+    return words.hashes >> np.uint64(1)
+
+
 def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word with the one before it, and whether there is one in its text."""
+    """Number of each word with the one before it, and whether there is one in its text."""
     before = np.roll(words.hashes, 1)
     has = np.ones(len(before), bool)
     has[words.first[:-1][words.counts > 0]] = False
-    return mix(before * _PAIR ^ words.hashes), has
+    return mix(before * _PAIR ^ words.hashes) >> np.uint64(1), has
 
 
 def _counted(documents: DataFrame, meetings: int) -> DataFrame:
     """Per part of a task and meeting place, the n-grams there with their counts in all and in target texts."""
 
+    places = np.arange(1, meetings, dtype=np.uint64) * np.uint64(2**63 // meetings)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 16 << 20):
             words = find_words(batch.column("text"), lower=True)
             wanted = np.repeat(np.array(batch.column("target").to_pylist(), bool), words.counts)
             pairs, has = _pairs(words)
-            grams, where = np.unique(np.concatenate([words.hashes, pairs[has]]), return_inverse=True)
-            every = np.bincount(where, minlength=len(grams))
-            target = np.bincount(where[np.concatenate([wanted, wanted[has]])], minlength=len(grams))
-            meeting = (grams % np.uint64(meetings)).astype(np.int32)
-            order = np.argsort(meeting, kind="stable")
-            numbers, begins = np.unique(meeting[order], return_index=True)
-            blobs = [pa.array([x.tobytes() for x in np.split(v[order], begins[1:])][: len(numbers)], pa.binary()) for v in (grams, every.astype(np.uint32), target.astype(np.uint32))]
-            yield pa.RecordBatch.from_arrays([pa.array(numbers), *blobs], ["meeting", "grams", "every", "target"])
+            # The lowest bit tells target texts from others, so one sort brings equal n-grams together.
+            marked = np.concatenate([_singles(words), pairs[has]]) << np.uint64(1) | np.concatenate([wanted, wanted[has]])
+            if not len(marked):
+                continue
+            marked.sort()
+            grams = marked >> np.uint64(1)
+            begins = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+            every = np.diff(np.append(begins, len(marked)))
+            target = np.add.reduceat(marked & np.uint64(1), begins)
+            grams = grams[begins]
+            cuts = np.searchsorted(grams, places)
+            filled = np.flatnonzero(np.diff(np.concatenate([[0], cuts, [len(grams)]])))
+            parts = [np.split(x, cuts) for x in (grams, every.astype(np.uint32), target.astype(np.uint32))]
+            blobs = [pa.array([part[k].tobytes() for k in filled], pa.binary()) for part in parts]
+            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *blobs], ["meeting", "grams", "every", "target"])
 
     return documents.select("text", "target").mapInArrow(count, "meeting int, grams binary, every binary, target binary")
 
@@ -93,17 +107,17 @@ class Models:
         at = np.minimum(np.searchsorted(self.grams, hashes), len(self.grams) - 1)
         return self.counts[at] * (self.grams[at] == hashes)[:, None]
 
-    def losses(self, words: Words, counted: np.ndarray) -> np.ndarray:
-        """Negative log probability of each word under both models.
-
-        ``counted`` tells for each word in which of the two counts it is itself; it is predicted without that.
+    def losses(self, words: Words) -> np.ndarray:
+        """Negative log probability of each word in three cases: in the model of all texts, and in that of target
+        texts if its own text is one and if not. A word is predicted without its own count.
         """
-        single = np.maximum(self.lookup(words.hashes) - counted, 0)
+        cases, own = [0, 1, 1], np.array([1, 1, 0], np.float32)
+        single = np.maximum(self.lookup(_singles(words))[:, cases] - own, 0)
         pairs, has = _pairs(words)
         before = np.roll(single, 1, axis=0) * has[:, None]
-        after = np.minimum(np.maximum(self.lookup(pairs) - counted, 0), before) / np.maximum(before, 1)
+        after = np.minimum(np.maximum(self.lookup(pairs)[:, cases] - own, 0), before) / np.maximum(before, 1)
         # Words outside the vocabulary count once in both models.
-        alone = (single + 1) / (self.words + len(self.grams) + 1)
+        alone = (single + 1) / (self.words[cases] + len(self.grams) + 1)
         return -np.log(np.where(before > 0, PAIRS * after + (1 - PAIRS) * alone, alone))
 
 
@@ -119,7 +133,7 @@ def fit_models(spark: SparkSession, documents: DataFrame, text_bytes: int, size:
         least = row["every"]
     table = grams.filter(F.col("every") >= least).toArrow()
     grams, every, target = (table.column(c).to_numpy() for c in ("gram", "every", "target"))
-    order = np.argsort(grams.view(np.uint64))
+    order = np.argsort(grams)
     counts = np.stack([every, target], 1).astype(np.float32)[order]
     return Models(grams.view(np.uint64)[order], counts, counts.sum(0) / 2)
 
@@ -131,25 +145,26 @@ def score_by_difference(spark: SparkSession, documents: DataFrame, target: DataF
     target ones, which are those whose doc_id is in ``target``. Texts that are null or have no words have 0
     tokens and null losses. Other columns are ignored.
     """
-    # Measured before the join, which deals out all texts.
+    documents = documents.select("doc_id", "text")
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     marked = target.select("doc_id", F.lit(True).alias("target")).distinct()
-    documents = documents.select("doc_id", "text").join(marked, "doc_id", "left")
-    documents = documents.select("doc_id", "text", F.coalesce("target", F.lit(False)).alias("target"))
-    models = spark.sparkContext.broadcast(fit_models(spark, documents, text_bytes, size))
-    names = ["target_loss", "background_loss", "score"]
-    schema = StructType([documents.schema["doc_id"], StructField("n_tokens", LongType()), *(StructField(n, DoubleType()) for n in names)])
+    is_target = F.coalesce("target", F.lit(False))
+    # Texts are dealt out by id once, for counting. A hash join needs no sort of them.
+    counted = documents.join(marked.hint("shuffle_hash"), "doc_id", "left").select("text", is_target.alias("target"))
+    models = spark.sparkContext.broadcast(fit_models(spark, counted, text_bytes, size))
+    cases = ["background_loss", "inside", "outside"]
+    schema = StructType([documents.schema["doc_id"], StructField("n_tokens", LongType()), *(StructField(n, DoubleType()) for n in cases)])
     arrow = to_arrow_schema(schema)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 4 << 20):
             words = find_words(batch.column("text"), lower=True)
             n = words.counts
-            target = np.repeat(np.array(batch.column("target").to_pylist(), bool), n)
-            losses = models.value.losses(words, np.stack([np.ones(len(target)), target], 1).astype(np.float32))
-            sums = np.concatenate([np.zeros((1, 2)), np.cumsum(losses, axis=0, dtype=np.float64)])
-            background, target = (np.diff(sums[words.first], axis=0) / np.maximum(n, 1)[:, None]).T
-            values = (pa.array(x, mask=n == 0) for x in (target, background, background - target))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), *values], schema=arrow)
-
-    return documents.mapInArrow(scored, schema)
+            sums = np.concatenate([np.zeros((1, 3)), np.cumsum(models.value.losses(words), axis=0, dtype=np.float64)])
+            means = np.diff(sums[words.first], axis=0) / np.maximum(n, 1)[:, None]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), *(pa.array(x, mask=n == 0) for x in means.T)], schema=arrow)
+
+    # Every text is scored where it is read, for both cases; only the numbers meet the target's ids.
+    losses = documents.mapInArrow(scored, schema).join(marked, "doc_id", "left")
+    losses = losses.withColumn("target_loss", F.when(is_target, F.col("inside")).otherwise(F.col("outside")))
+    return losses.select("doc_id", "n_tokens", "target_loss", "background_loss", (F.col("background_loss") - F.col("target_loss")).alias("score"))

@@ -1,11 +1,15 @@
 """Operators that learn: accuracy on texts they have not seen. All texts are made up for the tests."""
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pytest
 
 from formcast.llm.language import tell_languages
-from formcast.llm.modelling import score_by_difference
+from formcast.llm.modelling import PAIRS, score_by_difference
 from formcast.llm.quality import fit_quality, score_quality, score_text
 
 LETTERS = {"en": "thewasndiofr", "xx": "uxqjzvkyoeai", "ru": "приветкакдл"}
@@ -69,3 +73,32 @@ def test_target_like_texts_score_higher(spark):
     assert found[300]["n_tokens"] == 0 and found[300]["score"] is None and found[302]["n_tokens"] == 1
     empty = spark.createDataFrame([], "doc_id long, text string, target boolean")
     assert score_by_difference(spark, empty, empty).count() == 0
+
+
+def test_losses_follow_from_plain_counts(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 12))) for _ in range(60)]
+    target = {i for i in range(60) if i % 4 == 0}
+    counts = {True: Counter(), False: Counter()}
+    for i, text in enumerate(texts):
+        words = text.split()
+        counts[i in target].update([*words, *pairwise(words)])
+    every = counts[True] + counts[False]
+    known = {gram for gram, n in every.items() if n > 1}
+
+    def loss(words, model, own):
+        size = sum(model[g] for g in known) / 2
+        total = 0.0
+        for i, word in enumerate(words):
+            alone = (max(model[word] * (word in known) - own, 0) + 1) / (size + len(known) + 1)
+            before = max(model[words[i - 1]] * (words[i - 1] in known) - own, 0) if i else 0
+            pair = (words[i - 1], word)
+            after = min(max(model[pair] * (pair in known) - own, 0), before) if i else 0
+            total -= math.log(PAIRS * after / before + (1 - PAIRS) * alone if before else alone)
+        return total / len(words)
+
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in score_by_difference(spark, documents, documents.filter("doc_id % 4 = 0")).collect():
+        words = texts[row["doc_id"]].split()
+        assert row["background_loss"] == pytest.approx(loss(words, every, 1), abs=1e-4)
+        assert row["target_loss"] == pytest.approx(loss(words, counts[True], row["doc_id"] in target), abs=1e-4)
