@@ -2,8 +2,8 @@
 
 Equal lines are found by hash. For lines that differ in one word, every way to leave out one word is a
 variant; two lines within one edit have an equal variant. A variant's key is a sum of hashes of the words
-left, so a line of n words has its 2 n + 1 keys in time n. Only lines that share their first
-or last two fifths with another line can have such a partner, and only those get keys.
+left, so a line of n words has its 2 n + 1 keys in time n. Only lines that share nearly their first or last
+half with another line can have such a partner, and only those get keys.
 
 No pairs are listed: a line goes if an earlier line has the same variant, so the earliest line of each
 variant is enough, and it is found by an aggregate that combines before the shuffle.
@@ -16,13 +16,38 @@ from pyspark.sql import functions as F
 
 from formcast.sources.store import stored
 
-WORD = r"[^\x20\x09-\x0D]+"
+BLANK = r"[\x20\x09\x0B-\x0D]+"
 LINE = ["line", "line2"]
 # Lines whose lengths differ by up to this factor share a length class, or are in neighbouring ones.
 CLASS = 1.25
 
 
-def _ends(text: Column) -> Column:
+def single_spaced(text: Column) -> Column:
+    """``text`` with one space between the words of a line and none at its ends. Lines keep their numbers."""
+    odd = text.startswith(" ") | text.endswith(" ")
+    for part in ("  ", " \n", "\n ", "\t", "\x0b", "\f", "\r"):
+        odd = odd | text.contains(part)
+    return F.when(odd, F.trim(F.regexp_replace(F.regexp_replace(text, BLANK, " "), " ?\n ?", "\n"))).otherwise(text)
+
+
+def _class(size: Column, below: int = 0) -> Column:
+    """The lower bound of the class of sizes that ``size`` is in, or of one ``below`` it."""
+    return F.pow(F.lit(CLASS), F.floor(F.log(size) / F.log(F.lit(CLASS)) + 1e-9) - below)
+
+
+def _word_ends(text: Column, n: Column) -> Column:
+    """Hashes of the first and the last words, nearly half of them, for a line of ``n`` words and for one of a word less.
+
+    Of two lines within one edit, the words before or after it are half of the shorter line.
+    """
+    hashes = []
+    for words in (n, n - 1):
+        size = F.floor(_class(words / 2)).cast("int")
+        hashes += [F.xxhash64(size, F.call_function("substring_index", text, F.lit(" "), size)), F.xxhash64(-size, F.call_function("substring_index", text, F.lit(" "), -size))]
+    return F.array_distinct(F.array(*hashes))
+
+
+def _character_ends(text: Column) -> Column:
     """Hashes of the first and the last characters, as many as belong to the line's length class and to the one below.
 
     If the word that differs takes up to a fifth of the line, four fifths are equal, so at least two fifths
@@ -30,19 +55,23 @@ def _ends(text: Column) -> Column:
     """
     hashes = []
     for below in (0, 1):
-        size = F.floor(0.38 * F.pow(F.lit(CLASS), F.floor(F.log(F.length(text)) / F.log(F.lit(CLASS))) - below)).cast("int")
+        size = F.floor(0.38 * _class(F.length(text), below)).cast("int")
         hashes += [F.xxhash64(size, F.substr(text, F.lit(1), size)), F.xxhash64(-size, F.substr(text, -size, size))]
     return F.array(*hashes)
 
 
-def document_lines(documents: DataFrame, min_chars: int, near_chars: int) -> DataFrame:
-    """One slim row per line of at least ``min_chars`` characters: its place, its hashes and those of its ends."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text")).filter(F.length("text") >= min_chars)
-    return lines.select(
+def document_lines(documents: DataFrame, min_words: int, min_chars: int, near_words: int, near_chars: int) -> DataFrame:
+    """One slim row per line of at least ``min_words`` words or ``min_chars`` characters: its place, its hashes and those of its ends."""
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "text"))
+    text = F.col("text")
+    n = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+    few = F.when((F.length(text) >= near_chars) & (n <= near_words), _character_ends(text))
+    ends = F.when(n > near_words, _word_ends(text, n)).when(n == near_words, F.concat(_word_ends(text, n), F.coalesce(few, F.array().cast("array<bigint>")))).otherwise(few)
+    return lines.filter((F.length(text) >= min_chars) | (n >= min_words)).select(
         F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "at").alias("place"),
         F.xxhash64("text").alias("line"),
         F.hash("text").alias("line2"),
-        F.when(F.length("text") >= near_chars, _ends(F.col("text"))).alias("ends"),
+        ends.alias("ends"),
     )
 
 
@@ -103,7 +132,7 @@ def _one_edit(a: str, b: str) -> Column:
 def near_repeats(spark: SparkSession, documents: DataFrame, lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """Lines (line, line2) for which an earlier, different line is one word away.
 
-    ``firsts`` has the place at which each line comes first.
+    Words in ``documents`` are parted by single spaces. ``firsts`` has the place at which each line comes first.
     """
     ends = lines.filter("ends is not null").select(*LINE, F.explode("ends").alias("end"))
     some = firsts.join(_several(ends, "end").select(*LINE).distinct(), LINE, "left_semi").filter("place.doc_id is not null")
@@ -111,7 +140,7 @@ def near_repeats(spark: SparkSession, documents: DataFrame, lines: DataFrame, fi
     texts = documents.select("doc_id", "text").join(wanted, "doc_id")
     found = texts.select(F.split("text", "\n").alias("lines"), F.explode("firsts").alias("first"))
     text = F.get(F.col("lines"), F.col("first.place.at"))
-    found = found.filter(F.xxhash64(text) == F.col("first.line")).select("first.*", F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"))
+    found = found.filter(F.xxhash64(text) == F.col("first.line")).select("first.*", F.split(text, " ").alias("words"))
     known = stored(spark, found.dropDuplicates(["line"]), "lines_with_partners")
     met = stored(spark, _several(stored(spark, _variants(known), "line_variants"), "key"), "shared_variants").join(known.select(*LINE, "place"), "line")
     earliest = met.groupBy("key", "kind").agg(F.min(F.struct("place", "line")).alias("first"))
@@ -122,9 +151,10 @@ def near_repeats(spark: SparkSession, documents: DataFrame, lines: DataFrame, fi
     return later.join(one, "line").join(two, "of").filter(_one_edit("words", "of_words")).select(*LINE).distinct()
 
 
-def repeated_lines(spark: SparkSession, documents: DataFrame, min_chars: int, near_chars: int) -> DataFrame:
+def repeated_lines(spark: SparkSession, documents: DataFrame, min_words: int, min_chars: int, near_words: int, near_chars: int) -> DataFrame:
     """Per document with such lines, the numbers (from 0) of the lines that repeat an earlier one."""
-    lines = stored(spark, document_lines(documents, min_chars, near_chars), "document_lines")
+    documents = documents.select("doc_id", single_spaced(F.col("text")).alias("text"))
+    lines = stored(spark, document_lines(documents, min_words, min_chars, near_words, near_chars), "document_lines")
     firsts = stored(spark, lines.groupBy(*LINE).agg(F.min("place").alias("place"), F.count(F.lit(1)).alias("times")), "distinct_lines")
     near = near_repeats(spark, documents, lines, firsts).withColumn("near", F.lit(True))
     known = firsts.select(*LINE, F.col("place").alias("first"), "times").join(near, LINE, "left").filter("times > 1 or near")
@@ -132,16 +162,18 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, min_chars: int, ne
     return gone.groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.array_sort(F.collect_set("place.at")).alias("repeats"))
 
 
-def dedup_lines(spark: SparkSession, documents: DataFrame, min_chars: int = 15, near_chars: int = 80) -> DataFrame:
+def dedup_lines(spark: SparkSession, documents: DataFrame, min_words: int = 3, min_chars: int = 15, near_words: int = 10, near_chars: int = 80) -> DataFrame:
     """``documents`` with repeated lines taken out of ``text``, and columns n_lines and n_removed added.
 
-    The order of lines is that of (doc_id, line number). A line goes if an earlier one is equal or, from
-    ``near_chars`` characters on, differs only in one word that takes up to a fifth of the line and in white
-    space. Lines under ``min_chars`` characters always stay. Other columns pass through unless they have one of the two new names. Null texts stay null.
+    The order of lines is that of (doc_id, line number), and white space only parts words. A line goes if an
+    earlier one has the same words or, from ``near_words`` words on, all but one of them in place. Lines of
+    fewer words but ``near_chars`` characters also go if the word that differs takes up to a fifth of the line.
+    Lines under both ``min_words`` words and ``min_chars`` characters always stay. Other columns pass through
+    unless they have one of the two new names. Null texts stay null.
     Documents without an id are compared with the others but keep their lines, as do rows that repeat both
     id and text; rows with one id and different texts count as one document.
     """
-    repeats = repeated_lines(spark, documents.select("doc_id", "text"), min_chars, near_chars)
+    repeats = repeated_lines(spark, documents.select("doc_id", "text"), min_words, min_chars, near_words, near_chars)
     kept_columns = [c for c in documents.columns if c.lower() not in ("n_lines", "n_removed", "repeats")]
     joined = documents.select(*(F.col(f"`{c}`") for c in kept_columns)).join(repeats, "doc_id", "left")
     lines = F.split("text", "\n")

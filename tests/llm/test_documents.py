@@ -95,6 +95,18 @@ def test_lines_one_word_from_an_earlier_line_go(spark):
     assert dedup_lines(spark, table(spark, [])).count() == 0
 
 
+def test_short_lines_and_white_space_count_as_words_do(spark):
+    short = "we sat by the old mill and ate our bread"
+    texts = [
+        f"{short}\none two three\na b c", short.replace("mill", "observatory"), short.replace("old ", ""), f"and {short}",
+        " one  two\tthree \r\nnew words here\r\n \n\na b c\r", short.replace("ate our", "had no"),
+    ]
+    found = {r["doc_id"]: r for r in dedup_lines(spark, table(spark, texts)).collect()}
+    # The third text has nine words, too few for a near match.
+    assert [found[i]["n_removed"] for i in range(6)] == [0, 1, 0, 1, 2, 0]
+    assert found[4]["text"] == "new words here\r\n \n"
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(3)
     sources = rng.choices(["a", "b", "c", None, "Z"], weights=[60, 10, 10, 10, 1], k=3000)
