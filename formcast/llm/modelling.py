@@ -1,8 +1,11 @@
 """Score texts by cross-entropy difference: how much better a model of target texts predicts them than one of all texts.
 
 Both models are word bigrams that fall back on single words, with one vocabulary and one set of n-grams, so
-their losses differ only by what the texts are like. All n-grams of all documents are counted. What occurs
-least is then left out, until the table that scoring sends to the executors is within a fixed size.
+their losses differ only by what the texts are like. All n-grams that occur twice or more are in both models.
+
+No task holds a whole model. Texts are dealt into chunks, and each chunk sends its distinct n-grams, sorted and
+packed, to where equal ones meet. There they are added up, and each chunk gets the totals of its own n-grams
+back, in the order in which it sent them. With those its texts can be scored.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -20,8 +24,8 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from formcast.llm.words import Words, find_words, mix, small_batches
 from formcast.sources.store import stored
 
-# N-grams (words and pairs) in the table that executors get, 16 bytes each.
-MODEL_SIZE = 2_000_000
+# Bytes of text in a chunk.
+CHUNK = 16 << 20
 # Counted n-grams per task where equal ones are added up.
 MEET = 4_000_000
 # Weight of the pair's share against the single word's.
@@ -42,62 +46,91 @@ def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return mix(before * _PAIR ^ words.hashes) >> np.uint64(1), has
 
 
-def _counted(documents: DataFrame, meetings: int) -> DataFrame:
-    """Per part of a task and meeting place, the n-grams there with their counts in all and in target texts."""
+def _by_chunk(rows: DataFrame, chunks: int, without_id: Column) -> DataFrame:
+    """``rows`` with a number of the chunk that doc_id belongs to; rows without one are dealt by ``without_id``."""
+    return rows.withColumn("chunk", F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64(without_id)).otherwise(F.xxhash64("doc_id")), F.lit(chunks)).cast("int"))
 
-    places = np.arange(1, meetings, dtype=np.uint64) * np.uint64(2**63 // meetings)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 16 << 20):
-            words = find_words(batch.column("text"), lower=True)
-            wanted = np.repeat(np.array(batch.column("target").to_pylist(), bool), words.counts)
-            pairs, has = _pairs(words)
-            # The lowest bit tells target texts from others, so one sort brings equal n-grams together.
-            marked = np.concatenate([_singles(words), pairs[has]]) << np.uint64(1) | np.concatenate([wanted, wanted[has]])
-            if not len(marked):
-                continue
-            marked.sort()
-            grams = marked >> np.uint64(1)
-            begins = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
-            every = np.diff(np.append(begins, len(marked)))
-            target = np.add.reduceat(marked & np.uint64(1), begins)
-            grams = grams[begins]
-            cuts = np.searchsorted(grams, places)
-            filled = np.flatnonzero(np.diff(np.concatenate([[0], cuts, [len(grams)]])))
-            parts = [np.split(x, cuts) for x in (grams, every.astype(np.uint32), target.astype(np.uint32))]
-            blobs = [pa.array([part[k].tobytes() for k in filled], pa.binary()) for part in parts]
-            yield pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *blobs], ["meeting", "grams", "every", "target"])
-
-    return documents.select("text", "target").mapInArrow(count, "meeting int, grams binary, every binary, target binary")
-
-
-def count_ngrams(documents: DataFrame, text_bytes: int) -> DataFrame:
-    """Words and word pairs that occur at least twice: (gram, every, target), counted over all of ``documents``."""
-    meetings = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), text_bytes // 3 // MEET + 1)
+def _sent(texts: DataFrame, marked: DataFrame, meetings: int) -> DataFrame:
+    """Per chunk and meeting place, the chunk's distinct n-grams there with their counts in all and in target texts."""
+    places = np.arange(1, meetings, dtype=np.uint64) * np.uint64(2**63 // meetings)
+    names = ["chunk", "meeting", "grams", "every", "target"]
+    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+
+    def count(documents: pa.Table, marked: pa.Table) -> pa.Table:
+        documents = documents.combine_chunks()
+        if not documents.num_rows:
+            return pa.table([pa.array([], kind) for kind in kinds], names)
+        batch = documents.to_batches()[0]
+        words = find_words(batch.column("text"), lower=True)
+        is_target = pc.is_in(batch.column("doc_id"), value_set=marked.column("doc_id").combine_chunks())
+        wanted = np.repeat(is_target.to_numpy(zero_copy_only=False), words.counts)
+        pairs, has = _pairs(words)
+        # The lowest bit tells target texts from others, so one sort brings equal n-grams together.
+        sent = np.concatenate([_singles(words), pairs[has]]) << np.uint64(1) | np.concatenate([wanted, wanted[has]])
+        if not len(sent):
+            return pa.table([pa.array([], kind) for kind in kinds], names)
+        sent.sort()
+        grams = sent >> np.uint64(1)
+        begins = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+        every = np.diff(np.append(begins, len(sent)))
+        target = np.add.reduceat(sent & np.uint64(1), begins)
+        grams = grams[begins]
+        cuts = np.searchsorted(grams, places)
+        filled = np.flatnonzero(np.diff(np.concatenate([[0], cuts, [len(grams)]])))
+        parts = [np.split(x, cuts) for x in (grams, every.astype(np.uint32), target.astype(np.uint32))]
+        blobs = [pa.array([part[k].tobytes() for k in filled], pa.binary()) for part in parts]
+        chunk = pa.array(np.full(len(filled), batch.column("chunk")[0].as_py()), pa.int32())
+        return pa.table([chunk, pa.array(filled, pa.int32()), *blobs], names)
+
+    return texts.groupBy("chunk").cogroup(marked.groupBy("chunk")).applyInArrow(count, "chunk int, meeting int, grams binary, every binary, target binary")
+
+
+def _answered(sent: DataFrame, meetings: int) -> DataFrame:
+    """Per row of ``sent``, the total counts of its n-grams, 0 for those that occur once in all.
+
+    One more row per task, without a chunk, has the number of n-grams that occur more often, and their total counts.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[np.frombuffer(x.as_buffer(), kind) for x in batch.column(name)] for batch in batches for name, kind in (("grams", np.uint64), ("every", np.uint32), ("target", np.uint32))]
+        asking, parts = [], []
+        for batch in batches:
+            asking += zip(batch.column("chunk").to_pylist(), batch.column("meeting").to_pylist(), strict=True)
+            for blobs in zip(*(batch.column(name) for name in ("grams", "every", "target")), strict=True):
+                parts.append([np.frombuffer(x.as_buffer(), kind) for x, kind in zip(blobs, (np.uint64, np.uint32, np.uint32), strict=True)])
         if not parts:
             return
-        grams, every, target = (np.concatenate([x for part in parts[k::3] for x in part]) for k in range(3))
-        order = np.argsort(grams, kind="stable")
-        begins = np.flatnonzero(np.append(True, grams[order][1:] != grams[order][:-1])) if len(grams) else np.zeros(0, int)
-        every, target = (np.add.reduceat(x[order].astype(np.int64), begins) if len(begins) else x for x in (every, target))
-        often = every > 1
-        names = ["gram", "every", "target"]
-        for at in range(0, int(often.sum()), 100_000):
-            part = [x[often][at : at + 100_000] for x in (grams[order][begins].view(np.int64), every, target)]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in part], names)
-
-    return _counted(documents, meetings).repartition(meetings, "meeting").mapInArrow(add, "gram long, every long, target long")
+        ends = np.cumsum([len(part[0]) for part in parts])[:-1]
+        grams, *counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+        parts.clear()
+        order = np.argsort(grams)
+        grams = grams[order]
+        new = np.append(True, grams[1:] != grams[:-1])
+        begins = np.flatnonzero(new)
+        totals = [np.add.reduceat(x[order], begins, dtype=np.int64) for x in counts]
+        often = totals[0] > 1
+        sums = np.array([often.sum(), *(x[often].sum() for x in totals)], np.int64)
+        which = np.empty(len(order), np.int32)
+        which[order] = np.cumsum(new) - 1
+        answers = [np.split((x * often).astype(np.float32)[which], ends) for x in totals]
+        chunks, places = zip(*asking, strict=True)
+        blobs = [pa.array([*(x.tobytes() for x in answer), last], pa.binary()) for answer, last in zip(answers, (sums.tobytes(), None), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array([*chunks, None], pa.int32()), pa.array([*places, None], pa.int32()), *blobs], ["chunk", "meeting", "every", "target"])
+
+    return sent.repartition(meetings, "meeting").mapInArrow(add, "chunk int, meeting int, every binary, target binary")
 
 
 @dataclass
 class Models:
-    """N-grams sorted by hash with their counts in all texts and in target texts, and the words in each."""
+    """What both models know of a chunk's n-grams.
+
+    ``grams`` are sorted by hash, ``counts`` has how often each occurs in all texts and in target texts. ``size``
+    is the number of n-grams in the whole models, ``words`` the number of words that each was made from.
+    """
 
     grams: np.ndarray
     counts: np.ndarray
+    size: int
     words: np.ndarray
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
@@ -117,28 +150,11 @@ class Models:
         before = np.roll(single, 1, axis=0) * has[:, None]
         after = np.minimum(np.maximum(self.lookup(pairs)[:, cases] - own, 0), before) / np.maximum(before, 1)
         # Words outside the vocabulary count once in both models.
-        alone = (single + 1) / (self.words[cases] + len(self.grams) + 1)
+        alone = (single + 1) / (self.words[cases] + self.size + 1)
         return -np.log(np.where(before > 0, PAIRS * after + (1 - PAIRS) * alone, alone))
 
 
-def fit_models(spark: SparkSession, documents: DataFrame, text_bytes: int, size: int = MODEL_SIZE) -> Models:
-    """Count ``documents`` (text and target, a boolean; about ``text_bytes`` of text) and keep the ``size`` n-grams that occur most, ties all left out."""
-    grams = stored(spark, count_ngrams(documents, text_bytes), "ngram_counts")
-    times = grams.groupBy(F.least("every", F.lit(100_000)).alias("every")).count().orderBy(F.desc("every")).collect()
-    kept, least = 0, 100_001
-    for row in times:
-        kept += row["count"]
-        if kept > size:
-            break
-        least = row["every"]
-    table = grams.filter(F.col("every") >= least).toArrow()
-    grams, every, target = (table.column(c).to_numpy() for c in ("gram", "every", "target"))
-    order = np.argsort(grams)
-    counts = np.stack([every, target], 1).astype(np.float32)[order]
-    return Models(grams.view(np.uint64)[order], counts, counts.sum(0) / 2)
-
-
-def score_by_difference(spark: SparkSession, documents: DataFrame, target: DataFrame, size: int = MODEL_SIZE) -> DataFrame:
+def score_by_difference(spark: SparkSession, documents: DataFrame, target: DataFrame) -> DataFrame:
     """Per row of ``documents`` (doc_id and text): doc_id, n_tokens, target_loss, background_loss and score.
 
     Losses are means per word in nats; score is background_loss - target_loss, higher for texts more like the
@@ -147,24 +163,39 @@ def score_by_difference(spark: SparkSession, documents: DataFrame, target: DataF
     """
     documents = documents.select("doc_id", "text")
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    marked = target.select("doc_id", F.lit(True).alias("target")).distinct()
-    is_target = F.coalesce("target", F.lit(False))
-    # Texts are dealt out by id once, for counting. A hash join needs no sort of them.
-    counted = documents.join(marked.hint("shuffle_hash"), "doc_id", "left").select("text", is_target.alias("target"))
-    models = spark.sparkContext.broadcast(fit_models(spark, counted, text_bytes, size))
+    chunks = text_bytes // CHUNK + 8
+    meetings = max(int(spark.conf.get("spark.sql.shuffle.partitions")), text_bytes // 3 // MEET + 1)
+    ids = target.select(F.col("doc_id").cast(documents.schema["doc_id"].dataType)).filter("doc_id is not null").distinct()
+    texts = _by_chunk(documents, chunks, F.col("text"))
+    answers = stored(spark, _answered(_sent(texts, _by_chunk(ids, chunks, F.lit(0)), meetings), meetings), "ngram_counts")
+    sums = [np.frombuffer(row["every"], np.int64) for row in answers.filter("chunk is null").select("every").collect()]
+    size, *totals = np.sum([np.zeros(3, np.int64), *sums], axis=0)
+    total_words = np.array(totals) / 2
+
     cases = ["background_loss", "inside", "outside"]
     schema = StructType([documents.schema["doc_id"], StructField("n_tokens", LongType()), *(StructField(n, DoubleType()) for n in cases)])
     arrow = to_arrow_schema(schema)
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 4 << 20):
-            words = find_words(batch.column("text"), lower=True)
+    def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
+        batches = documents.combine_chunks().to_batches()
+        parts = [find_words(batch.column("text"), lower=True) for batch in small_batches(batches, 4 << 20)]
+        grams = [np.zeros(0, np.uint64)]
+        for words in parts:
+            pairs, has = _pairs(words)
+            grams.append(np.unique(np.concatenate([_singles(words), pairs[has]])))
+        answers = answers.sort_by("meeting")
+        counts = [np.frombuffer(b"".join(answers.column(name).to_pylist()), np.float32) for name in ("every", "target")]
+        models = Models(np.unique(np.concatenate(grams)), np.stack(counts, 1), size, total_words)
+        scored = []
+        for batch, words in zip(small_batches(batches, 4 << 20), parts, strict=True):
             n = words.counts
-            sums = np.concatenate([np.zeros((1, 3)), np.cumsum(models.value.losses(words), axis=0, dtype=np.float64)])
+            sums = np.concatenate([np.zeros((1, 3)), np.cumsum(models.losses(words), axis=0, dtype=np.float64)])
             means = np.diff(sums[words.first], axis=0) / np.maximum(n, 1)[:, None]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), *(pa.array(x, mask=n == 0) for x in means.T)], schema=arrow)
+            scored.append(pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n, pa.int64()), *(pa.array(x, mask=n == 0) for x in means.T)], schema=arrow))
+        return pa.Table.from_batches(scored, arrow)
 
-    # Every text is scored where it is read, for both cases; only the numbers meet the target's ids.
-    losses = documents.mapInArrow(scored, schema).join(marked, "doc_id", "left")
-    losses = losses.withColumn("target_loss", F.when(is_target, F.col("inside")).otherwise(F.col("outside")))
+    # Every text is scored for both cases; only the numbers meet the target's ids.
+    losses = texts.groupBy("chunk").cogroup(answers.filter("chunk is not null").groupBy("chunk")).applyInArrow(score, schema)
+    losses = losses.join(ids.withColumn("target", F.lit(True)), "doc_id", "left")
+    losses = losses.withColumn("target_loss", F.when(F.col("target"), F.col("inside")).otherwise(F.col("outside")))
     return losses.select("doc_id", "n_tokens", "target_loss", "background_loss", (F.col("background_loss") - F.col("target_loss")).alias("score"))

@@ -102,3 +102,12 @@ def test_losses_follow_from_plain_counts(spark):
         words = texts[row["doc_id"]].split()
         assert row["background_loss"] == pytest.approx(loss(words, every, 1), abs=1e-4)
         assert row["target_loss"] == pytest.approx(loss(words, counts[True], row["doc_id"] in target), abs=1e-4)
+
+
+def test_rare_ngrams_of_large_corpora_are_known(spark):
+    # 1,100,000 words, each twice and between the same neighbours.
+    words = "transform(sequence(id % 1000 * 1100, id % 1000 * 1100 + 1099), x -> string(x))"
+    documents = spark.range(2000).selectExpr("id as doc_id", f"array_join({words}, ' ') as text")
+    rows = score_by_difference(spark, documents, documents.filter("doc_id < 10")).collect()
+    assert len(rows) == 2000
+    assert all(r["background_loss"] < 1 for r in rows)
