@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from formcast.llm.license_texts import LICENSES
 from formcast.operators.joins import join_per_fold
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n]*+(?:copyright|\(c\)|©|all rights reserved)[^\n]*+$"
+# What follows the word in terms, where a wrapped line can begin with it; a name follows it in a copyright line.
+TERMS = r"(?:notices?|holders?|owners?|licen[sc]es?|laws?|statements?|disclaimers?|interests?|permissions?|treaty|and|or|on|in|to|is|of|the software)\b"
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n]*(?:copyright[^\p{L}\n]*(?:\(c\)|©|[0-9]{4})|copyright:?[\x20\t]+(?!" + TERMS + r")\p{L}"
+    r"|\(c\)[^\n]*\b(?:19|20)[0-9]{2}\b|©|all rights reserved)[^\n]*+$"
+)
 SAME = [
     ("licence", "license"),
     ("sub license", "sublicense"),

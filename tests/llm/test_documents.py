@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from formcast.llm.contamination import edit_distance, find_test_items
+from formcast.llm.license_texts import LICENSES
 from formcast.llm.licenses import find_licenses, known_licenses
 from formcast.llm.lines import dedup_lines
 from formcast.llm.mixing import mix_sources
@@ -182,6 +184,18 @@ def test_licences_are_found_in_any_spelling(spark):
     assert found == {(0, -1, "MIT"), (1, 1, "Apache-2.0"), (2, -1, "Apache-2.0")}
 
 
+def test_wrapped_licences_are_found_under_any_copyright_line(spark):
+    known = dict(reversed(LICENSES[:6:2]))
+    # Made-up names.
+    owners = ["Copyright (c) 2020 Jane Roe", "(c) 2020 Jane Roe", "© 2020 Jane Roe", "Copyright 2020 Jane Roe", "Copyright Jane Roe", "# © Jane Roe"]
+    # At one of these widths, a line of the ISC terms begins with "copyright notice".
+    wrapped = [(name, "\n\n".join(textwrap.fill(p, width) for p in known[name].split("\n\n"))) for name in ("ISC", "MIT") for width in range(60, 82)]
+    assert any("\ncopyright notice" in text for name, text in wrapped if name == "ISC")
+    texts = [(name, f"{owner}\n\n{text}") for name, text in wrapped for owner in owners]
+    found = {(r["doc_id"], r["license"]) for r in find_licenses(table(spark, [t for _, t in texts]), known_licenses(spark)).filter("line = -1").collect()}
+    assert found == {(i, name) for i, (name, _) in enumerate(texts)}
+
+
 def brute_measures(text):
     words, seen, repeats = WORD.findall(text or ""), set(), 0
     for line in (text or "").split("\n"):
