@@ -5,12 +5,14 @@ import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from formcast.llm.contamination import edit_distance, find_test_items
+from formcast.llm import license_texts
 from formcast.llm.license_texts import LICENSES
 from formcast.llm.licenses import find_licenses, known_licenses
 from formcast.llm.lines import dedup_lines
@@ -196,6 +198,17 @@ def test_wrapped_licences_are_found_under_any_copyright_line(spark):
     assert found == {(i, name) for i, (name, _) in enumerate(texts)}
 
 
+def test_common_licences_are_known(spark):
+    folder = Path(license_texts.__file__).parent / "license_files"
+    texts = {path.stem: path.read_text() for path in folder.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    bsd = {name: text for name, text in LICENSES if name.startswith("BSD")}
+    lines = {"GPL-2.0": "GPL-2.0", "GPL-3.0": "GPL-3.0-or-later", "BSD-3-Clause": "BSD-3-Clause"}
+    cases = [*texts.items(), *bsd.items(), *((name, f"# SPDX-License-Identifier: {spdx}") for name, spdx in lines.items())]
+    found = {(r["doc_id"], r["license"]) for r in find_licenses(table(spark, [t for _, t in cases]), known_licenses(spark)).filter("line = -1").collect()}
+    assert len(bsd) == 2 and found == {(i, name) for i, (name, _) in enumerate(cases)}
+
+
 def brute_measures(text):
     words, seen, repeats = WORD.findall(text or ""), set(), 0
     for line in (text or "").split("\n"):
