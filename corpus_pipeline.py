@@ -33,9 +33,17 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of similar ones. Rows with one id stay or go together."""
-    groups = similar_documents(spark, docs).filter(F.col("doc_id") != F.col("component_id"))
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Keep the first document of each group of similar ones, and one of rows that repeat both id and text.
+
+    Rows with one id and different texts stay or go together. Rows without an id are told apart by their texts.
+    """
+    no_id = F.col("doc_id").isNull()
+    key = F.struct(no_id.alias("no_id"), "doc_id", F.when(no_id, F.sha2("text", 256)).alias("digest"))
+    docs = docs.dropDuplicates(["doc_id", "text"])
+    groups = similar_documents(spark, docs.select(key.alias("doc_id"), "text")).filter(F.col("doc_id") != F.col("component_id"))
+    gone = groups.select("doc_id.*").distinct().select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.when(no_id, F.sha2("text", 256)).eqNullSafe(F.col("_digest"))
+    return docs.join(gone, same, "left_anti")
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
