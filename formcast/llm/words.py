@@ -7,7 +7,7 @@ that Arrow holds, so no Python object is made per word; equal words (and windows
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,12 +89,12 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), self.counts)
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of each text; with ``lower``, after A-Z became a-z."""
+def find_words(texts: pa.Array, lower: bool = False, in_word: Callable[[np.ndarray], np.ndarray] = lambda data: ~SPACE[data]) -> Words:
+    """The words of each text; with ``lower``, after A-Z became a-z. ``in_word`` tells which bytes belong to words."""
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~SPACE[data]
+    inside = in_word(data)
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
