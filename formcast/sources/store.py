@@ -43,3 +43,21 @@ def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     with dropped_shuffles(spark):
         write_table(df, path)
     return spark.read.parquet(path)
+
+
+class Renewed:
+    """A table that a job writes anew in each of its steps. A version is deleted once the next one is written."""
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self.spark, self.name, self.path = spark, name, ""
+
+    def put(self, df: DataFrame) -> DataFrame:
+        """Write the next version, which may read the one before, and return it read back."""
+        before, path = self.path, new_output_dir(self.spark, self.name)
+        with dropped_shuffles(self.spark):
+            write_table(df, path)
+        self.path = path
+        if before:
+            old = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            old.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+        return self.spark.read.parquet(path)
