@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from formcast.llm.contamination import find_test_items
 from formcast.llm.language import tell_languages
+from formcast.llm.layout import shard_by_curve
 from formcast.llm.licenses import find_licenses, known_licenses
 from formcast.llm.lines import dedup_lines
 from formcast.llm.mixing import mix_sources
 from formcast.llm.modelling import score_by_difference
 from formcast.llm.personal_data import STRICT, find_personal_data
+from formcast.llm.phrases import collocations as find_collocations
 from formcast.llm.quality import fit_quality, score_quality
 from formcast.llm.rules import MEASURES, apply_policy, quality_ledger
 from formcast.llm.sampling import held_out
 from formcast.llm.similar import similar_documents
+from formcast.session import new_output_dir
 
 KEEP_FROM = 0.3
 """Lowest quality score of a document that counts as good."""
@@ -86,3 +89,22 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     strict = F.filter("spans", lambda s: s["strict"])
     counts = [F.size(F.filter("spans", lambda s: s["strict"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}") for kind in STRICT]
     return found.select("doc_id", *counts, F.sha2(_listed(strict), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document went when all were written in eight shards of equal row counts."""
+    sharded = shard_by_curve(spark, read(spark, tables_dir, "documents"), new_output_dir(spark, "sharded_documents"))
+    text = F.coalesce("text", F.lit(""))
+    return sharded.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return find_collocations(spark, read(spark, tables_dir, "documents"))
