@@ -214,7 +214,8 @@ def frequent_phrases(spark: SparkSession, documents: DataFrame, longest: int = 3
         named = named.unionByName(more)
     named = named.groupBy("hash", F.when(F.col("hash").isNull(), F.col("lang")).alias("of")).agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase"), F.sum("n").alias("n"))
     named = stored(spark, named, "phrase_names")
-    phrases = named.join(state.select("phrases", "counts").mapInArrow(unpack, "hash long, f long"), "hash").select("lang", "phrase", "f")
+    often = state.select("phrases", "counts").mapInArrow(unpack, "hash long, f long").filter(F.col("f") >= least)
+    phrases = named.join(often, "hash").select("lang", "phrase", "f")
     return stored(spark, phrases, "frequent_phrases"), named.filter("hash is null").select("lang", "n")
 
 
