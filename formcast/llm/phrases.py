@@ -25,8 +25,10 @@ from formcast.session import new_output_dir
 from formcast.sources.store import Renewed, stored, write_table
 
 SHARDS = 4
+# Bytes of text that a scan reads at a time.
+AT_ONCE = 2 << 20
 # Counted phrases that a scan holds before it sends them on, and that meet in one place.
-HELD = 6_000_000
+HELD = 3_000_000
 MEET = 4_000_000
 # Bits of the filter of frequent phrases, as powers of two.
 LEAST_BITS, MOST_BITS = 20, 29
@@ -87,7 +89,7 @@ def _scan(now, done, singles: bool, longest: int, places: int) -> Callable[[Iter
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, AT_ONCE):
             _, hashes, follows = _read(batch)
             if singles:
                 held.append(hashes)
@@ -141,7 +143,7 @@ def _names(wanted, longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.uint64)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, AT_ONCE):
             words, hashes, follows = _read(batch)
             langs, data, text_of = batch.column("lang"), words.data.tobytes(), words.text_of
             yield pa.RecordBatch.from_arrays([pa.nulls(len(langs), pa.int64()), langs, pa.nulls(len(langs), pa.string()), pa.array(words.counts, pa.int64())], names)
