@@ -131,6 +131,10 @@ def opponent_form(spark: SparkSession, root: str) -> DataFrame:
     return feat.opponent_form(_features(spark, root))
 
 
+def form_as_known(spark: SparkSession, root: str) -> DataFrame:
+    return feat.form_as_known(read_games(spark, root))
+
+
 def clean_missing(spark: SparkSession, root: str) -> DataFrame:
     return preprocess.clean_missing(_current(spark, root)).select(*preprocess.CLEAN_OUTPUT)
 

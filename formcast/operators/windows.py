@@ -42,7 +42,7 @@ def lag_keep_singleton(c: str, entity: list[str], order: list[Column], keep_sing
     return F.when(_valid(entity), lagged)
 
 
-def _fold_ewma(history: Column, field: str, beta: float) -> Column:
+def fold_ewma(history: Column, field: str, beta: float) -> Column:
     """Fold a history array of structs into the weighted mean of ``field``; ``weight`` is that of all rows so far."""
     start = F.struct(F.lit(None).cast("double").alias("mean"), F.lit(0.0).alias("weight"))
 
@@ -113,7 +113,7 @@ def ewma_multi(
     packed = F.struct(*[F.col(c).alias(fields[c]) for c in columns])
     names = [{c: f"_ewma{a}_{c}" for c in columns} for a in range(len(alphas))]
     means = {
-        names[a][c]: F.when(_valid(entity), _fold_ewma(F.col("_history"), fields[c], 1.0 - alpha))
+        names[a][c]: F.when(_valid(entity), fold_ewma(F.col("_history"), fields[c], 1.0 - alpha))
         for a, alpha in enumerate(alphas)
         for c in columns
     }

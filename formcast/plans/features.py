@@ -16,6 +16,7 @@ from formcast.operators.versions import GAME_KEY, latest_versions
 from formcast.operators.windows import (
     ewma_columns,
     ewma_multi,
+    fold_ewma,
     group_window,
     lag_keep_singleton,
     trailing_means,
@@ -244,6 +245,50 @@ def opponent_form(features: DataFrame) -> DataFrame:
     )
 
 
+def form_as_known(games: DataFrame, alpha: float = 0.6) -> DataFrame:
+    """Each current game's pre-game form from only what had been scraped before its day, whatever came later.
+
+    ``games`` holds all scraped versions. A version counts for a game if it is of an earlier week of the same team
+    season and was scraped before midnight of the game's day; of each week the latest such version counts. ``known``
+    is their number, ``unknown`` that of earlier weeks played but not scraped by then, and ``revised`` that of the
+    counted versions that a later scrape has replaced.
+
+    All cuts are at midnight, so of the versions of one day only the last can count. Dropping the others first bounds
+    what a team season's window holds, however often its rows were scraped.
+    """
+    key = [*GAME_KEY, "_day"]
+    columns = ["games_id", "scraped_at", "FullTeam", "Season", "Game_Week", "Game_Date", *EMA_INPUTS]
+    rows = nan_to_null(games.select(*columns), GAMES_DOUBLE_COLUMNS).withColumn("_day", F.to_date("scraped_at"))
+    daily = latest_versions(rows, key, ["scraped_at", "games_id"])
+    season = Window.partitionBy(*ENTITY)
+    newest = F.max(F.struct("scraped_at", "games_id")).over(Window.partitionBy(*GAME_KEY))
+    marked = daily.repartition(*ENTITY).withColumn("_current", newest["games_id"] == F.col("games_id"))
+    version = F.struct("Game_Week", "scraped_at", "games_id", "_current", *EMA_INPUTS)
+    history = F.array_sort(F.collect_list(F.when(F.col("Game_Week").isNotNull(), version)).over(season))
+    earlier = F.filter("_history", lambda v: F.coalesce(v["Game_Week"] < F.col("Game_Week"), F.lit(True)))
+    in_time = F.filter("_earlier", lambda v: v["scraped_at"] < F.to_timestamp("Game_Date"))
+
+    def last_of_week(v: Column, i: Column) -> Column:
+        return ~v["Game_Week"].eqNullSafe(F.get("_in_time", i + 1)["Game_Week"])
+
+    current = (
+        marked.withColumn("_history", history)
+        .where("_current")
+        .withColumn("_earlier", earlier)
+        .withColumn("_in_time", in_time)
+        .withColumn("_known", F.filter("_in_time", last_of_week))
+    )
+    weeks_played = F.size(F.filter("_earlier", lambda v: v["_current"]))
+    return current.select(
+        "games_id",
+        *GAME_KEY,
+        F.size("_known").cast("long").alias("known"),
+        (weeks_played - F.size("_known")).cast("long").alias("unknown"),
+        F.size(F.filter("_known", lambda v: ~v["_current"])).cast("long").alias("revised"),
+        *[fold_ewma(F.col("_known"), c, 1.0 - alpha).alias(f"EMA_{c}") for c in EMA_INPUTS],
+    )
+
+
 def model_rows_for_alphas(current: DataFrame, alphas: list[float]) -> DataFrame:
     """Model rows rebuilt for each smoothing factor, stacked with an ``alpha`` column.
 
