@@ -17,7 +17,7 @@ from formcast.operators.encoding import target_encode as encode_columns
 from formcast.operators.encoding import target_encode_shared as encode_shared
 from formcast.operators.selection import anova_f_scores, complete_scores, scaling_stats
 from formcast.plans import backtest as bt
-from formcast.plans import coaches, market, models, preprocess, quality, reports
+from formcast.plans import coaches, market, models, preprocess, quality, ratings, reports
 from formcast.plans import features as feat
 from formcast.plans.refresh import refresh
 from formcast.session import new_output_dir
@@ -395,6 +395,10 @@ def win_streaks(spark: SparkSession, root: str) -> DataFrame:
     return reports.win_streaks(_current(spark, root))
 
 
+def team_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return ratings.team_ratings(spark, _current(spark, root))
+
+
 def strength_of_schedule(spark: SparkSession, root: str) -> DataFrame:
     return reports.strength_of_schedule(_current(spark, root))
 
