@@ -17,7 +17,7 @@ from formcast.operators.encoding import target_encode as encode_columns
 from formcast.operators.encoding import target_encode_shared as encode_shared
 from formcast.operators.selection import anova_f_scores, complete_scores, scaling_stats
 from formcast.plans import backtest as bt
-from formcast.plans import coaches, market, models, preprocess, quality, ratings, reports
+from formcast.plans import coaches, market, method, models, preprocess, quality, ratings, reports
 from formcast.plans import features as feat
 from formcast.plans.refresh import refresh
 from formcast.session import new_output_dir
@@ -160,6 +160,16 @@ def backtest_summary(spark: SparkSession, root: str) -> DataFrame:
     return bt.backtest_summary(season_backtest(spark, root))
 
 
+def full_method_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Season backtest by the whole preparation, written as a fold results table."""
+    return stored(spark, method.full_method_backtest(_model_rows(spark, root)), "full_method_backtest")
+
+
+def betting_returns(spark: SparkSession, root: str) -> DataFrame:
+    """What a bet on every predicted winner earns at each bookmaker's closing odds."""
+    return market.betting_returns(fold_predictions(spark, root), read_games(spark, root), market.closing_lines(read_line_moves(spark, root)))
+
+
 def fold_predictions(spark: SparkSession, root: str) -> DataFrame:
     return bt.fold_predictions(bt.season_backtest(_model_rows(spark, root)))
 

@@ -152,6 +152,47 @@ def design_columns(candidates: list[str], width: int) -> dict[str, Column]:
     return out
 
 
+def fit_and_score(
+    design: DataFrame, fit_keys: list[str], label: str, width: int, model: str, name: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Fit each fold of ``design`` on its training rows: the fits, the predictions of validation rows and their metrics.
+
+    ``design`` is a stored table with the fold keys, games_id, role, the label and the features x0 to x{width - 1}.
+    """
+    spark = design.sparkSession
+    training = design.where(F.col("role") == "train")
+    if model == "logistic":
+        fits = linear.fit_logistic(training, fit_keys, label, width)
+    elif model == "least_squares":
+        fits = linear.fit_least_squares(training, fit_keys, label, width)
+    else:
+        raise ValueError(f"unknown model {model!r}")
+    fits = stored(spark, fits, f"{name}_fits")
+    fit_count = fits.count()
+    validation = design.where(F.col("role") == "validation")
+    scored = linear.linear_score(validation, fits, fit_keys, width, fit_count)
+    if model == "logistic":
+        probability = linear.sigmoid(F.col("score"))
+        predicted = F.col("score") > 0
+        ranking = probability
+    else:
+        probability = F.col("score")
+        predicted = F.col("score") > 0.5
+        ranking = F.col("score")
+    predictions = scored.select(
+        "games_id",
+        *fit_keys,
+        label,
+        probability.alias("probability"),
+        predicted.cast("int").alias("predicted"),
+        ranking.alias("_ranking"),
+    )
+    predictions = stored(spark, predictions, f"{name}_predictions")
+    confusion = metrics.confusion_metrics(predictions.where(F.col("probability").isNotNull()), fit_keys, label, "predicted")
+    auc = metrics.exact_auc(predictions, fit_keys, label, "_ranking").select(*fit_keys, "roc_auc")
+    return fits, predictions, confusion.join(auc, fit_keys, "full")
+
+
 def run_backtest(
     folded: DataFrame,
     fold_keys: list[str],
@@ -205,36 +246,7 @@ def run_backtest(
     design = stored(
         spark, design.where(complete | (F.col("role") == "validation")).select("games_id", *fit_keys, "role", label, *xs), f"{name}_design"
     )
-    training = design.where(F.col("role") == "train")
-    if model == "logistic":
-        fits = linear.fit_logistic(training, fit_keys, label, width)
-    elif model == "least_squares":
-        fits = linear.fit_least_squares(training, fit_keys, label, width)
-    else:
-        raise ValueError(f"unknown model {model!r}")
-    fits = stored(spark, fits, f"{name}_fits")
-    fit_count = fits.count()
-    validation = design.where(F.col("role") == "validation")
-    scored = linear.linear_score(validation, fits, fit_keys, width, fit_count)
-    if model == "logistic":
-        probability = linear.sigmoid(F.col("score"))
-        predicted = F.col("score") > 0
-        ranking = probability
-    else:
-        probability = F.col("score")
-        predicted = F.col("score") > 0.5
-        ranking = F.col("score")
-    predictions = scored.select(
-        "games_id",
-        *fit_keys,
-        label,
-        probability.alias("probability"),
-        predicted.cast("int").alias("predicted"),
-        ranking.alias("_ranking"),
-    )
-    predictions = stored(spark, predictions, f"{name}_predictions")
-    conf = metrics.confusion_metrics(predictions.where(F.col("probability").isNotNull()), fit_keys, label, "predicted")
-    auc = metrics.exact_auc(predictions, fit_keys, label, "_ranking").select(*fit_keys, "roc_auc")
+    fits, predictions, scores = fit_and_score(design, fit_keys, label, width, model, name)
     counted = design.where(complete) if count_used_rows else base
     count_keys = fit_keys if count_used_rows else fold_keys
     counts = counted.groupBy(*count_keys).agg(
@@ -245,8 +257,7 @@ def run_backtest(
         folds.join(counts, count_keys, "left")
         .join(selection, fit_keys, "left")
         .join(fits.drop("n"), fit_keys, "left")
-        .join(conf, fit_keys, "left")
-        .join(auc, fit_keys, "left")
+        .join(scores, fit_keys, "left")
         .withColumns(
             {
                 "training_rows": F.coalesce(F.col("training_rows"), F.lit(0).cast("long")),

@@ -115,3 +115,29 @@ def market_line_as_of(current: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("_m.posted_at").alias("market_posted_at"),
         (F.col("Spread") - F.col("_m.value")).alias("gap"),
     )
+
+
+def betting_returns(predictions: DataFrame, games: DataFrame, closing: DataFrame) -> DataFrame:
+    """Per season and bookmaker: the return of a bet of 1 on every predicted winner at the closing moneyline.
+
+    ``predictions`` has games_id, Season, probability and predicted; ``closing`` one line per game, book and team. A
+    tie returns the stake. ``market_rate`` is the mean chance that the odds imply, to compare with the model's and with
+    how often the bets won. Lines without odds (0) and predictions without a line place no bet.
+    """
+    games = games.select("games_id", "Tm", F.substring_index("Link", "?", 1).alias("Link"), "PF", "PA")
+    bets = predictions.where("predicted = 1").join(games, "games_id").join(closing.select("Link", "Tm", "book", "moneyline"), ["Link", "Tm"])
+    line, stake = F.col("moneyline"), F.abs("moneyline")
+    earned = F.when(F.col("PF") < F.col("PA"), -1.0).when(F.col("PF") == F.col("PA"), 0.0).when(line > 0, line / 100).otherwise(100 / stake)
+    return (
+        bets.where(line != 0)
+        .groupBy("Season", "book")
+        .agg(
+            F.count(F.lit(1)).alias("bets"),
+            F.count_if(F.col("PF") > F.col("PA")).alias("won"),
+            F.sum(earned).alias("profit"),
+            F.avg(earned).alias("roi"),
+            F.avg((F.col("PF") > F.col("PA")).cast("double")).alias("win_rate"),
+            F.avg("probability").alias("model_rate"),
+            F.avg(F.when(line > 0, 100 / (100 + stake)).otherwise(stake / (100 + stake))).alias("market_rate"),
+        )
+    )
