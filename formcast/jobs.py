@@ -17,7 +17,7 @@ from formcast.operators.encoding import target_encode as encode_columns
 from formcast.operators.encoding import target_encode_shared as encode_shared
 from formcast.operators.selection import anova_f_scores, complete_scores, scaling_stats
 from formcast.plans import backtest as bt
-from formcast.plans import coaches, market, method, models, preprocess, quality, ratings, reports
+from formcast.plans import coaches, market, method, models, preprocess, quality, ratings, repair, reports
 from formcast.plans import features as feat
 from formcast.plans.refresh import refresh
 from formcast.session import new_output_dir
@@ -25,6 +25,9 @@ from formcast.sources.store import stored, write_table
 from formcast.sources.tables import GAMES_COLUMNS, read_games, read_line_moves, read_table
 
 
+REPAIR_REPORT = ["Game_Week", "Game_Day", "Record", "Rest", "Coach", "Stadium", "Surface", "Temperature", "changed"]
+
+
 def _current(spark: SparkSession, root: str) -> DataFrame:
     return feat.current_games(read_games(spark, root))
 
@@ -84,6 +87,13 @@ def games_season_export(spark: SparkSession, root: str) -> DataFrame:
     return back.select("games_id", "FullTeam", "Season", "Game_Week", "scraped_at")
 
 
+def games_repaired(spark: SparkSession, root: str) -> DataFrame:
+    """Repaired games, written with a log of every change."""
+    registers = [read_table(spark, root, name) for name in ("coach_tenures", "venues")]
+    repaired = repair.repair_games(spark, read_table(spark, root, "games"), *registers, new_output_dir(spark, "games_repaired"))
+    return repaired.select("games_id", "FullTeam", "Season", "Link", *REPAIR_REPORT)
+
+
 def write_season_partitions(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Overwrite only the Season sub-folders present in ``df`` (dynamic partition overwrite).
 

@@ -33,7 +33,7 @@ def with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("batch", T.StringType())])
 
 
-def _batch_id(batch_id: int) -> str:
+def batch_name(batch_id: int) -> str:
     return f"s{batch_id:012d}"
 
 
@@ -49,7 +49,7 @@ def run_stream(
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, _batch_id(batch_id))
+        handle(batch, batch_name(batch_id))
 
     query = (
         stream.writeStream.foreachBatch(each)
