@@ -153,7 +153,7 @@ def _tell(model: LanguageModel, texts: pa.Array, penalty: float, out: pa.Schema)
     change[1:-1] = (path[1:] != path[:-1]) | (text_of[1:] != text_of[:-1])
     cuts = np.flatnonzero(change) if len(path) else np.zeros(1, int)
     begin, last = cuts[:-1], cuts[1:] - 1
-    unknown = [not many or (total[i] == 0 and _no_letter(texts[i].as_py())) for i in range(n)]
+    unknown = [not many or _no_letter(text) for text in texts.to_pylist()]
     known = ~np.array(unknown, bool)[text_of[begin]]
     begin, last = begin[known], last[known]
     text_start = points[text_bytes(texts)[1]]
