@@ -47,9 +47,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
-    found = find_test_items(docs, read(spark, tables_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold an item of the benchmark; those without an id are told apart by their texts."""
+    key = F.coalesce(F.concat(F.lit("id "), F.col("doc_id").cast("string")), F.concat(F.lit("text "), F.sha2("text", 256)))
+    found = find_test_items(docs.select(key.alias("doc_id"), "text"), read(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(found.withColumnRenamed("doc_id", "_found"), key == F.col("_found"), "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
