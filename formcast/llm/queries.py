@@ -16,7 +16,7 @@ from formcast.llm.personal_data import STRICT, find_personal_data
 from formcast.llm.phrases import collocations as find_collocations
 from formcast.llm.quality import fit_quality, score_quality
 from formcast.llm.rules import MEASURES, apply_policy, quality_ledger
-from formcast.llm.sampling import held_out
+from formcast.llm.sampling import drawn, held_out
 from formcast.llm.similar import similar_documents
 from formcast.session import new_output_dir
 
@@ -28,10 +28,14 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def labelled_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents to learn quality from: labelled, and not held out."""
-    known = documents.filter(~held_out(F.col("doc_id"))).select("doc_id", "text")
-    return known.join(labels.select("doc_id", "quality").dropDuplicates(["doc_id"]), "doc_id")
+def labelled_documents(documents: DataFrame, labels: DataFrame, per_label: int = 500, longest: int = 20_000) -> DataFrame:
+    """Documents to learn quality from: labelled, not held out and not over ``longest`` characters, about ``per_label`` of each label.
+
+    They are chosen by id, length and label. Only the chosen ids, whose number is bounded, then meet the texts.
+    """
+    known = documents.filter(~held_out(F.col("doc_id")) & (F.length("text") <= longest)).select("doc_id")
+    known = known.join(labels.select("doc_id", "quality").dropDuplicates(["doc_id"]), "doc_id").dropDuplicates(["doc_id"])
+    return documents.select("doc_id", "text").join(F.broadcast(drawn(known, "quality", per_label, "doc_id")), "doc_id")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

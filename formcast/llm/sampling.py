@@ -11,16 +11,22 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(True))
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int, longest: int) -> DataFrame:
-    """About ``per_label`` rows of each label value, drawn by hash of doc_id and text; null labels never.
+def drawn(rows: DataFrame, label: str, per_label: int, *by: str) -> DataFrame:
+    """About ``per_label`` of ``rows`` for each label value, drawn by hash of the columns ``by``; null labels never.
 
-    Texts over ``longest`` characters are left out, so that the sample has a size bound. Rows have text and
-    the label. At most a thousand label values are expected.
+    At most a thousand label values are expected.
     """
-    short = rows.filter(F.col(label).isNotNull() & (F.length("text") <= longest))
-    counts = {r[0]: r[1] for r in short.groupBy(label).count().collect()}
+    rows = rows.filter(F.col(label).isNotNull())
     share = F.lit(0.0)
-    for value, count in counts.items():
+    for value, count in rows.groupBy(label).count().collect():
         share = F.when(F.col(label) == F.lit(value), F.lit(min(1.0, per_label / count))).otherwise(share)
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-    return short.filter(place < share).select("text", label)
+    place = F.pmod(F.xxhash64(*by), F.lit(1 << 20)) / float(1 << 20)
+    return rows.filter(place < share)
+
+
+def labelled_sample(rows: DataFrame, label: str, per_label: int, longest: int) -> DataFrame:
+    """Text and label of about ``per_label`` rows of each label value.
+
+    Texts over ``longest`` characters are left out, so that the sample has a size bound.
+    """
+    return drawn(rows.filter(F.length("text") <= longest), label, per_label, "doc_id", "text").select("text", label)
