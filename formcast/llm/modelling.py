@@ -26,8 +26,10 @@ from formcast.sources.store import stored
 
 # Bytes of text in a chunk.
 CHUNK = 16 << 20
+# Bytes of text of which the words are held at a time.
+AT_ONCE = 2 << 20
 # Counted n-grams per task where equal ones are added up.
-MEET = 4_000_000
+MEET = 2_000_000
 # Weight of the pair's share against the single word's.
 PAIRS = 0.6
 _PAIR = np.uint64(0xA0761D6478BD642F)
@@ -46,6 +48,16 @@ def _pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return mix(before * _PAIR ^ words.hashes) >> np.uint64(1), has
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """Sorted hashes as their differences: first all lowest bytes, last all highest, which are zeros and compress well."""
+    return np.diff(grams, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(blob: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(8, -1).T).view(np.uint64)
+    return np.cumsum(steps.ravel(), dtype=np.uint64)
+
+
 def _by_chunk(rows: DataFrame, chunks: int, without_id: Column) -> DataFrame:
     """``rows`` with a number of the chunk that doc_id belongs to; rows without one are dealt by ``without_id``."""
     return rows.withColumn("chunk", F.pmod(F.when(F.col("doc_id").isNull(), F.xxhash64(without_id)).otherwise(F.xxhash64("doc_id")), F.lit(chunks)).cast("int"))
@@ -61,13 +73,16 @@ def _sent(texts: DataFrame, marked: DataFrame, meetings: int) -> DataFrame:
         documents = documents.combine_chunks()
         if not documents.num_rows:
             return pa.table([pa.array([], kind) for kind in kinds], names)
-        batch = documents.to_batches()[0]
-        words = find_words(batch.column("text"), lower=True)
-        is_target = pc.is_in(batch.column("doc_id"), value_set=marked.column("doc_id").combine_chunks())
-        wanted = np.repeat(is_target.to_numpy(zero_copy_only=False), words.counts)
-        pairs, has = _pairs(words)
-        # The lowest bit tells target texts from others, so one sort brings equal n-grams together.
-        sent = np.concatenate([_singles(words), pairs[has]]) << np.uint64(1) | np.concatenate([wanted, wanted[has]])
+        targets, parts = marked.column("doc_id").combine_chunks(), []
+        for batch in small_batches(documents.to_batches(), AT_ONCE):
+            words = find_words(batch.column("text"), lower=True)
+            is_target = pc.is_in(batch.column("doc_id"), value_set=targets)
+            wanted = np.repeat(is_target.to_numpy(zero_copy_only=False), words.counts)
+            pairs, has = _pairs(words)
+            # The lowest bit tells target texts from others, so one sort brings equal n-grams together.
+            parts.append(np.concatenate([_singles(words), pairs[has]]) << np.uint64(1) | np.concatenate([wanted, wanted[has]]))
+        sent = np.concatenate(parts)
+        parts.clear()
         if not len(sent):
             return pa.table([pa.array([], kind) for kind in kinds], names)
         sent.sort()
@@ -78,9 +93,9 @@ def _sent(texts: DataFrame, marked: DataFrame, meetings: int) -> DataFrame:
         grams = grams[begins]
         cuts = np.searchsorted(grams, places)
         filled = np.flatnonzero(np.diff(np.concatenate([[0], cuts, [len(grams)]])))
-        parts = [np.split(x, cuts) for x in (grams, every.astype(np.uint32), target.astype(np.uint32))]
-        blobs = [pa.array([part[k].tobytes() for k in filled], pa.binary()) for part in parts]
-        chunk = pa.array(np.full(len(filled), batch.column("chunk")[0].as_py()), pa.int32())
+        hashes, *counts = (np.split(x, cuts) for x in (grams, every.astype(np.uint32), target.astype(np.uint32)))
+        blobs = [pa.array([_packed(hashes[k]) for k in filled], pa.binary()), *(pa.array([part[k].tobytes() for k in filled], pa.binary()) for part in counts)]
+        chunk = pa.array(np.full(len(filled), documents.column("chunk")[0].as_py()), pa.int32())
         return pa.table([chunk, pa.array(filled, pa.int32()), *blobs], names)
 
     return texts.groupBy("chunk").cogroup(marked.groupBy("chunk")).applyInArrow(count, "chunk int, meeting int, grams binary, every binary, target binary")
@@ -96,8 +111,8 @@ def _answered(sent: DataFrame, meetings: int) -> DataFrame:
         asking, parts = [], []
         for batch in batches:
             asking += zip(batch.column("chunk").to_pylist(), batch.column("meeting").to_pylist(), strict=True)
-            for blobs in zip(*(batch.column(name) for name in ("grams", "every", "target")), strict=True):
-                parts.append([np.frombuffer(x.as_buffer(), kind) for x, kind in zip(blobs, (np.uint64, np.uint32, np.uint32), strict=True)])
+            for hashes, *counts in zip(*(batch.column(name) for name in ("grams", "every", "target")), strict=True):
+                parts.append([_unpacked(hashes.as_buffer()), *(np.frombuffer(x.as_buffer(), np.uint32) for x in counts)])
         if not parts:
             return
         ends = np.cumsum([len(part[0]) for part in parts])[:-1]
@@ -178,16 +193,18 @@ def score_by_difference(spark: SparkSession, documents: DataFrame, target: DataF
 
     def score(documents: pa.Table, answers: pa.Table) -> pa.Table:
         batches = documents.combine_chunks().to_batches()
-        parts = [find_words(batch.column("text"), lower=True) for batch in small_batches(batches, 4 << 20)]
         grams = [np.zeros(0, np.uint64)]
-        for words in parts:
+        for batch in small_batches(batches, AT_ONCE):
+            words = find_words(batch.column("text"), lower=True)
             pairs, has = _pairs(words)
             grams.append(np.unique(np.concatenate([_singles(words), pairs[has]])))
         answers = answers.sort_by("meeting")
         counts = [np.frombuffer(b"".join(answers.column(name).to_pylist()), np.float32) for name in ("every", "target")]
         models = Models(np.unique(np.concatenate(grams)), np.stack(counts, 1), size, total_words)
+        del answers, counts, grams
         scored = []
-        for batch, words in zip(small_batches(batches, 4 << 20), parts, strict=True):
+        for batch in small_batches(batches, AT_ONCE):
+            words = find_words(batch.column("text"), lower=True)
             n = words.counts
             sums = np.concatenate([np.zeros((1, 3)), np.cumsum(models.losses(words), axis=0, dtype=np.float64)])
             means = np.diff(sums[words.first], axis=0) / np.maximum(n, 1)[:, None]
