@@ -215,8 +215,10 @@ def run_backtest(
     """
     spark = folded.sparkSession
     keep = ["games_id", *fold_keys, "role", label, *candidates]
-    base = stored(spark, folded.where(F.col("role").isNotNull()).select(*keep), f"{name}_rows")
-    folds = folded.select(*fold_keys).distinct()
+    # Rows without a role are stored too, so that the folds they name are found without making the rows again.
+    every = stored(spark, folded.select(*keep), f"{name}_rows")
+    folds = every.select(*fold_keys).distinct()
+    base = every.where(F.col("role").isNotNull())
     train = base.where(F.col("role") == "train")
     scaling = scaling_stats(train, fold_keys, candidates)
     scores = complete_scores(anova_f_scores(train, fold_keys, label, candidates), train, fold_keys, candidates)
