@@ -17,7 +17,7 @@ from formcast.operators.encoding import target_encode as encode_columns
 from formcast.operators.encoding import target_encode_shared as encode_shared
 from formcast.operators.selection import anova_f_scores, complete_scores, scaling_stats
 from formcast.plans import backtest as bt
-from formcast.plans import coaches, market, method, models, preprocess, quality, ratings, repair, reports
+from formcast.plans import coaches, forecast, market, method, models, preprocess, quality, ratings, repair, reports
 from formcast.plans import features as feat
 from formcast.plans.refresh import refresh
 from formcast.session import new_output_dir
@@ -239,6 +239,11 @@ def backtest_alpha_sweep(spark: SparkSession, root: str) -> DataFrame:
     return models.alpha_sweep(_current(spark, root))
 
 
+def tuned_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Season backtest with smoothing and number of features tuned on earlier seasons, written as a results table."""
+    return stored(spark, models.tuned_backtest(_current(spark, root)), "tuned_backtest")
+
+
 def walk_forward_weekly(spark: SparkSession, root: str) -> DataFrame:
     return bt.walk_forward(_model_rows(spark, root))
 
@@ -419,6 +424,10 @@ def team_ratings(spark: SparkSession, root: str) -> DataFrame:
     return ratings.team_ratings(spark, _current(spark, root))
 
 
+def season_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.season_forecast(read_games(spark, root), read_table(spark, root, "teams"))
+
+
 def strength_of_schedule(spark: SparkSession, root: str) -> DataFrame:
     return reports.strength_of_schedule(_current(spark, root))
 

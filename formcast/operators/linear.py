@@ -17,7 +17,8 @@ the order of rows or partitions.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -39,24 +40,54 @@ def _derivatives(x: np.ndarray, y: np.ndarray, beta: np.ndarray) -> np.ndarray:
     return np.concatenate([[loss], x.T @ (p - y), ((x.T * (p * (1 - p))) @ x).ravel()])
 
 
-def _derivative_sums(rows: DataFrame, fold_keys: list[str], betas: dict[tuple, np.ndarray], k: int) -> dict:
-    """Per fold in ``betas``: loss, gradient and Hessian over its rows (fold keys, ``_y`` and the features)."""
+@dataclass(frozen=True)
+class FeatureSet:
+    """Some of the feature columns, named by their places, with the mean and scale that each is standardised by."""
+
+    places: list[int]
+    means: list[float]
+    scales: list[float]
+
+    def standardised(self, values: np.ndarray) -> np.ndarray:
+        return (values[:, self.places] - self.means) / self.scales
+
+
+def _derivative_sums(
+    rows: DataFrame, fold_keys: list[str], betas: dict[tuple, np.ndarray], features: list[str], sets: dict[tuple, FeatureSet] | None = None, set_key: str = ""
+) -> dict:
+    """Per fit in ``betas``: loss, gradient and Hessian over its fold's rows (fold keys, ``_y`` and the features).
+
+    A fit is named by its fold, or with ``sets`` by the value of ``set_key`` and its fold; it then uses the rows that
+    have all features of its set. All fits of a fold are worked out while its rows are read once.
+    """
+    fits_of = defaultdict(list)
+    for fit in betas:
+        fits_of[fit[1:] if sets else fit].append(fit)
+    fit_keys = [set_key, *fold_keys] if sets else fold_keys
 
     def task_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = defaultdict(lambda: np.zeros(1 + (k + 1) + (k + 1) ** 2))
+        totals = defaultdict(float)
         for batch in batches:
             for key, fold in batch.groupby(fold_keys):
-                if key in betas:
-                    x = np.column_stack([np.ones(len(fold)), fold[feature_names(k)].to_numpy()])
-                    totals[key] += _derivatives(x, fold["_y"].to_numpy(), betas[key])
-        for key, sums in totals.items():
-            yield pd.DataFrame({**dict(zip(fold_keys, key)), "_at": np.arange(len(sums)), "_sum": sums})
-
-    schema = T.StructType([*[rows.schema[c] for c in fold_keys], T.StructField("_at", T.IntegerType()), T.StructField("_sum", T.DoubleType())])
-    out = defaultdict(lambda: np.zeros(1 + (k + 1) + (k + 1) ** 2))
-    for row in rows.mapInPandas(task_sums, schema).groupBy(*fold_keys, "_at").agg(F.sum("_sum").alias("_sum")).collect():
-        out[_key_of(row, fold_keys)][row["_at"]] = row["_sum"]
-    return {key: (v[0], v[1 : k + 2], v[k + 2 :].reshape(k + 1, k + 1)) for key, v in out.items()}
+                values, labels = fold[features].to_numpy(float), fold["_y"].to_numpy()
+                for fit in fits_of.get(key, []):
+                    x, y = values, labels
+                    if sets:
+                        x = sets[fit].standardised(values)
+                        complete = ~np.isnan(x).any(axis=1)
+                        x, y = x[complete], y[complete]
+                    totals[fit] += _derivatives(np.column_stack([np.ones(len(x)), x]), y, betas[fit])
+        for fit, sums in totals.items():
+            yield pd.DataFrame({**dict(zip(fit_keys, fit)), "_at": np.arange(len(sums)), "_sum": sums})
+
+    keys = [T.StructField(set_key, T.IntegerType())] if sets else []
+    keys += [rows.schema[c] for c in fold_keys]
+    schema = T.StructType([*keys, T.StructField("_at", T.IntegerType()), T.StructField("_sum", T.DoubleType())])
+    out = {fit: np.zeros(1 + len(beta) + len(beta) ** 2) for fit, beta in betas.items()}
+    for row in rows.mapInPandas(task_sums, schema).groupBy(*fit_keys, "_at").agg(F.sum("_sum").alias("_sum")).collect():
+        out[_key_of(row, fit_keys)][row["_at"]] = row["_sum"]
+    widths = {fit: len(beta) for fit, beta in betas.items()}
+    return {fit: (v[0], v[1 : widths[fit] + 1], v[widths[fit] + 1 :].reshape(widths[fit], widths[fit])) for fit, v in out.items()}
 
 
 def attach_coefficients(df: DataFrame, coefs: DataFrame, fold_keys: list[str], folds: int) -> DataFrame:
@@ -110,23 +141,29 @@ def fit_logistic(
     for row in counts:
         if 0 < row["pos"] < row["n"] and None not in _key_of(row, fold_keys):
             n_by_fold[_key_of(row, fold_keys)] = int(row["n"])
-    penalty = np.full(k + 1, l2)
-    penalty[0] = 0.0
+    starts = {key: np.zeros(k + 1) for key in n_by_fold}
+    done = _newton(starts, lambda trial: _derivative_sums(rows, fold_keys, trial, xs), l2, max_iter, tol)
+    return _result_table(spark, fold_keys, key_types, done, n_by_fold)
+
+
+def _newton(trial: dict[tuple, np.ndarray], sums_at: Callable[[dict], dict], l2: float, max_iter: int, tol: float) -> dict[tuple, np.ndarray]:
+    """Coefficients of every fit in ``trial``, which holds its starting point; one call of ``sums_at`` serves all fits."""
 
     def objective(beta, loss, g, h):
+        penalty = np.full(len(beta), l2)
+        penalty[0] = 0.0
         return (
             loss + 0.5 * float(np.sum(penalty * beta * beta)),
             g + penalty * beta,
             h + np.diag(penalty),
         )
 
-    accepted: dict = {}  # fold -> (beta, objective, gradient, hessian)
-    trial = {key: np.zeros(k + 1) for key in n_by_fold}
+    accepted: dict = {}  # fit -> (beta, objective, gradient, hessian)
     done: dict = {}
     for _ in range(max_iter):
         if not trial:
             break
-        stats = _derivative_sums(rows, fold_keys, trial, k)
+        stats = sums_at(trial)
         next_trial = {}
         for key, beta in trial.items():
             loss, g, h = stats[key]
@@ -152,7 +189,56 @@ def fit_logistic(
         trial = next_trial
     if trial:
         raise RuntimeError(f"no convergence within {max_iter} passes for the folds {sorted(trial, key=str)}")
-    return _result_table(spark, fold_keys, key_types, done, n_by_fold)
+    return done
+
+
+def fit_feature_sets(
+    train: DataFrame,
+    fold_keys: list[str],
+    set_key: str,
+    label: str,
+    features: list[str],
+    sets: dict[tuple, FeatureSet],
+    l2: float = 1.0,
+    max_iter: int = 100,
+    tol: float = 1e-6,
+) -> DataFrame:
+    """Fit logistic models on several sets of features per fold, reading the rows once per pass for all of them.
+
+    ``sets`` has one entry per fit, named by an integer for the set and the fold's keys. Returns ``set_key``, the fold
+    keys, ``intercept``, ``coefficients`` (of the standardised features), and the same model for features as they are:
+    ``base`` and ``slopes``, one slope per column in ``features``, null for those outside the set. A fit uses the rows
+    that have all its features; those without rows of both classes get no model.
+    """
+    rows = train.select(*fold_keys, F.col(label).cast("double").alias("_y"), *(F.col(c).cast("double").alias(c) for c in features))
+    rows = rows.where(F.col("_y").isNotNull())
+    single = set()
+
+    def sums_at(trial: dict) -> dict:
+        stats = _derivative_sums(rows, fold_keys, trial, features, sets, set_key)
+        for fit, beta in trial.items():
+            if not beta.any():
+                # At zero every chance is a half, so the derivatives tell how many rows and positive ones there are.
+                n = 4 * stats[fit][2][0, 0]
+                if not 0.5 < n / 2 - stats[fit][1][0] < n - 0.5:
+                    single.add(fit)
+                    stats[fit] = (0.0, np.zeros(len(beta)), np.eye(len(beta)))
+        return stats
+
+    found = _newton({fit: np.zeros(len(s.places) + 1) for fit, s in sets.items()}, sums_at, l2, max_iter, tol)
+    out = []
+    for fit, beta in found.items():
+        if fit not in single:
+            slopes = [None] * len(features)
+            base = float(beta[0])
+            for place, mean, scale, weight in zip(sets[fit].places, sets[fit].means, sets[fit].scales, beta[1:], strict=True):
+                slopes[place] = float(weight / scale)
+                base -= float(weight * mean / scale)
+            out.append((*fit, float(beta[0]), [float(b) for b in beta[1:]], base, slopes))
+    numbers = T.ArrayType(T.DoubleType())
+    fields = [T.StructField(set_key, T.IntegerType()), *(rows.schema[c] for c in fold_keys)]
+    fields += [T.StructField("intercept", T.DoubleType()), T.StructField("coefficients", numbers), T.StructField("base", T.DoubleType()), T.StructField("slopes", numbers)]
+    return train.sparkSession.createDataFrame(out, T.StructType(fields))
 
 
 def _result_table(spark, fold_keys, key_types, betas: dict, n_by_fold: dict) -> DataFrame:

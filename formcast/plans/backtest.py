@@ -193,11 +193,31 @@ def fit_and_score(
     return fits, predictions, confusion.join(auc, fit_keys, "full")
 
 
+def _fold_metrics(
+    folds: DataFrame, counted: DataFrame, selection: DataFrame, fits: DataFrame, scores: DataFrame, fold_keys: list[str], fit_keys: list[str]
+) -> DataFrame:
+    """One row per fit: its fold's row counts, and for fitted models the selection, coefficients and metrics."""
+    counts = counted.groupBy(*fold_keys).agg(
+        F.count_if(F.col("role") == "train").alias("training_rows"),
+        F.count_if(F.col("role") == "validation").alias("validation_rows"),
+    )
+    joined = folds.join(counts, fold_keys, "left")
+    for part in (selection, fits, scores):
+        joined = joined.join(part, fit_keys, "left")
+    fitted = F.col("intercept").isNotNull()
+    return joined.withColumns(
+        {
+            **{n: F.coalesce(F.col(n), F.lit(0).cast("long")) for n in ("training_rows", "validation_rows")},
+            **{c: F.when(fitted, F.col(c)) for c in ("selected", "f_scores", *metrics.METRICS)},
+        }
+    )
+
+
 def run_backtest(
     folded: DataFrame,
     fold_keys: list[str],
     candidates: list[str] = CANDIDATES,
-    k: int | list[int] = 1,
+    k: int = 1,
     label: str = LABEL,
     impute_validation: bool = False,
     name: str = "backtest",
@@ -206,9 +226,8 @@ def run_backtest(
 ) -> BacktestResult:
     """Run scale, select, fit, predict and score on every fold of ``folded`` at once.
 
-    ``folded`` holds the model rows with the fold key columns and ``role``. ``k`` is one number of
-    selected features, or a list, in which case ``k`` becomes an extra fold key. With
-    ``impute_validation`` a null selected value on a validation row is scored as the training mean.
+    ``folded`` holds the model rows with the fold key columns and ``role``. ``k`` is the number of
+    selected features. With ``impute_validation`` a null selected value on a validation row is scored as the training mean.
     ``model`` is ``logistic`` (predict ``p > 0.5``, AUC on ``p``) or ``least_squares`` (a linear
     probability model: predict ``s > 0.5``, AUC on ``s``). With ``count_used_rows`` the row counts are
     those left after rows with a null selected value are removed.
@@ -222,21 +241,12 @@ def run_backtest(
     train = base.where(F.col("role") == "train")
     scaling = scaling_stats(train, fold_keys, candidates)
     scores = complete_scores(anova_f_scores(train, fold_keys, label, candidates), train, fold_keys, candidates)
-    if isinstance(k, list):
-        fit_keys = ["k", *fold_keys]
-        width = max(k)
-        by_k = scores.withColumn("k", F.explode(F.array(*[F.lit(int(v)) for v in k])))
-        selection = select_top(by_k, fold_keys, "k")
-        folds = folds.withColumn("k", F.explode(F.array(*[F.lit(int(v)) for v in k])))
-    else:
-        fit_keys = list(fold_keys)
-        width = int(k)
-        selection = select_top(scores, fold_keys, int(k))
+    selection = select_top(scores, fold_keys, k)
     selection = stored(spark, selection, f"{name}_selection")
     wide = _wide_stats(scaling, fold_keys, candidates)
-    picks = stored(spark, selection_picks(selection, wide, fold_keys, candidates, width), f"{name}_picks")
-    design = join_per_fold(base, picks, fold_keys).withColumns(design_columns(candidates, width))
-    xs = linear.feature_names(width)
+    picks = stored(spark, selection_picks(selection, wide, fold_keys, candidates, k), f"{name}_picks")
+    design = join_per_fold(base, picks, fold_keys).withColumns(design_columns(candidates, k))
+    xs = linear.feature_names(k)
     if impute_validation:
         design = design.withColumns(
             {x: F.when(F.col("role") == "validation", F.coalesce(F.col(x), F.lit(0.0))).otherwise(F.col(x)) for x in xs}
@@ -246,38 +256,54 @@ def run_backtest(
         complete = complete & F.col(x).isNotNull()
     # Validation rows that lack a selected value are listed without a prediction.
     design = stored(
-        spark, design.where(complete | (F.col("role") == "validation")).select("games_id", *fit_keys, "role", label, *xs), f"{name}_design"
+        spark, design.where(complete | (F.col("role") == "validation")).select("games_id", *fold_keys, "role", label, *xs), f"{name}_design"
     )
-    fits, predictions, scores = fit_and_score(design, fit_keys, label, width, model, name)
+    fits, predictions, scores = fit_and_score(design, fold_keys, label, k, model, name)
     counted = design.where(complete) if count_used_rows else base
-    count_keys = fit_keys if count_used_rows else fold_keys
-    counts = counted.groupBy(*count_keys).agg(
-        F.count_if(F.col("role") == "train").alias("training_rows"),
-        F.count_if(F.col("role") == "validation").alias("validation_rows"),
-    )
-    fold_metrics = (
-        folds.join(counts, count_keys, "left")
-        .join(selection, fit_keys, "left")
-        .join(fits.drop("n"), fit_keys, "left")
-        .join(scores, fit_keys, "left")
-        .withColumns(
-            {
-                "training_rows": F.coalesce(F.col("training_rows"), F.lit(0).cast("long")),
-                "validation_rows": F.coalesce(F.col("validation_rows"), F.lit(0).cast("long")),
-            }
-        )
-    )
-    fitted = F.col("intercept").isNotNull()
-    fold_metrics = fold_metrics.withColumns(
-        {
-            "selected": F.when(fitted, F.col("selected")),
-            "f_scores": F.when(fitted, F.col("f_scores")),
-            **{m: F.when(fitted, F.col(m)) for m in metrics.METRICS},
-        }
-    )
+    fold_metrics = _fold_metrics(folds, counted, selection, fits.drop("n"), scores, fold_keys, fold_keys)
     return BacktestResult(folds, scaling, scores, selection, fits, predictions, fold_metrics)
 
 
+def sweep_feature_counts(folded: DataFrame, fold_keys: list[str], ks: list[int], name: str) -> DataFrame:
+    """Backtest every fold of ``folded`` with each number of selected features in ``ks``: one row per fold and ``k``.
+
+    The rows are stored once. Each pass over them serves the models of all ``ks``, which pick and scale their features
+    while they read; only the predictions have a row per game and ``k``.
+    """
+    spark = folded.sparkSession
+    every = stored(spark, folded.select("games_id", *fold_keys, "role", LABEL, *CANDIDATES), f"{name}_rows")
+    train, validation = (every.where(F.col("role") == role) for role in ("train", "validation"))
+    scaling = scaling_stats(train, fold_keys, CANDIDATES).select(*fold_keys, "feature", "position", "mean", "scale")
+    scores = complete_scores(anova_f_scores(train, fold_keys, LABEL, CANDIDATES), train, fold_keys, CANDIDATES)
+    ranked = stored(spark, scores.join(scaling, [*fold_keys, "feature", "position"]), f"{name}_scores")
+    sets = {}
+    best: dict[tuple, list] = {}
+    for row in ranked.where(F.col("mean").isNotNull()).orderBy("rank").collect():
+        best.setdefault(tuple(row[c] for c in fold_keys), []).append(row)
+    for fold, features in best.items():
+        for k in ks:
+            chosen = sorted(features[:k], key=lambda row: row["position"])
+            if None not in fold and len(chosen) == min(k, len(CANDIDATES)):
+                sets[k, *fold] = linear.FeatureSet(*([row[c] for row in chosen] for c in ("position", "mean", "scale")))
+    fit_keys = ["k", *fold_keys]
+    fits = stored(spark, linear.fit_feature_sets(train, fold_keys, "k", LABEL, CANDIDATES, sets), f"{name}_fits")
+    margin = F.col("base")
+    for i, feature in enumerate(CANDIDATES):
+        slope = F.get("slopes", F.lit(i))
+        margin = margin + F.when(slope.isNull(), 0.0).otherwise(slope * F.col(feature))
+    scored = join_per_fold(validation, fits.select(*fit_keys, "base", "slopes"), fold_keys, count=len(sets))
+    scored = scored.select(*fit_keys, LABEL, margin.alias("_margin")).where(F.col("_margin").isNotNull())
+    predictions = stored(
+        spark, scored.select(*fit_keys, LABEL, linear.sigmoid(F.col("_margin")).alias("probability"), (F.col("_margin") > 0).cast("int").alias("predicted")), f"{name}_predictions"
+    )
+    confusion = metrics.confusion_metrics(predictions, fit_keys, LABEL, "predicted")
+    auc = metrics.exact_auc(predictions, fit_keys, LABEL, "probability").select(*fit_keys, "roc_auc")
+    each = F.explode(F.array(*map(F.lit, ks))).alias("k")
+    selection = select_top(ranked.select("*", each), fold_keys, "k")
+    folds = every.select(*fold_keys).distinct().select("*", each)
+    return _fold_metrics(folds, every, selection, fits.drop("base", "slopes"), confusion.join(auc, fit_keys, "full"), fold_keys, fit_keys)
+
+
 SEASON_BACKTEST_COLUMNS = [
     "Season",
     "training_rows",
@@ -321,8 +347,7 @@ def fold_predictions(result: BacktestResult) -> DataFrame:
 def k_sweep(model_rows: DataFrame, ks: list[int] | None = None) -> DataFrame:
     """Accuracy and AUC summaries across seasons for each number of selected features."""
     ks = ks or list(range(1, len(CANDIDATES) + 1))
-    result = run_backtest(season_roles(model_rows), ["Season"], CANDIDATES, ks, name="k_sweep")
-    fitted = result.fold_metrics.where(F.col("intercept").isNotNull())
+    fitted = sweep_feature_counts(season_roles(model_rows), ["Season"], ks, "k_sweep").where(F.col("intercept").isNotNull())
     return fitted.groupBy("k").agg(
         F.count(F.lit(1)).alias("folds"),
         F.avg("accuracy").alias("mean_accuracy"),

@@ -241,3 +241,29 @@ def test_season_probability_scores_match_the_predictions(spark, small):
         r = got[season]
         assert r.rows == len(rows)
         assert math.isclose(r.brier_score, ((rows["probability"] - rows[bt.LABEL]) ** 2).mean(), rel_tol=1e-9)
+
+
+def test_tuned_backtest_takes_what_did_best_in_earlier_seasons(spark, small):
+    from formcast.plans.features import current_games, model_rows_for_alphas
+    from formcast.plans.models import tuned_backtest
+    from formcast.sources.tables import read_games
+
+    current = current_games(read_games(spark, small).where("Season >= 2020"))
+    alphas, ks = [0.2, 0.6, 1.0], [1, 2, 3, 12]
+    table = model_rows_for_alphas(current, alphas).toPandas().dropna(subset=bt.CANDIDATES)
+    results = {}
+    for (alpha, season), g in table.groupby(["alpha", "Season"]):
+        for k in ks:
+            results[season, alpha, k] = _numpy_fold(g[g["Game_Week"] <= 8], g[g["Game_Week"] > 8], bt.CANDIDATES, k)
+    seasons = sorted(table["Season"].unique())
+    rows = {r["Season"]: r for r in tuned_backtest(current, alphas, ks).collect()}
+    assert sorted(rows) == seasons[1:]
+    for at, season in enumerate(seasons[1:], 1):
+        means = {(a, k): sum(results[s, a, k]["accuracy"] for s in seasons[:at]) / at for a in alphas for k in ks}
+        alpha, k = min((x for x in means if means[x] > max(means.values()) - 1e-9), key=lambda x: (x[1], x[0] != 0.6, x[0]))
+        r, want = rows[season], results[season, alpha, k]
+        assert (r["alpha"], r["k"], r["tuning_seasons"], r["selected"]) == (alpha, k, at, want["selected"])
+        assert math.isclose(r["tuning_accuracy"], means[alpha, k], abs_tol=1e-9)
+        assert math.isclose(r["default_accuracy"], results[season, 0.6, 1]["accuracy"], abs_tol=1e-9)
+        for metric in ("accuracy", "precision", "recall", "f1", "roc_auc"):
+            assert math.isclose(r[metric], want[metric], abs_tol=1e-9)
