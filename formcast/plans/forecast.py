@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +18,7 @@ from formcast.sources.store import stored
 
 KNOWN_WEEKS = 8
 # Seasons are played out BLOCKS * DRAWS times. The shares then are off by 0.0011 (one deviation) at most.
-BLOCKS, DRAWS = 20, 10_000
+BLOCKS, DRAWS = 5, 40_000
 
 
 def games_by_side(games: DataFrame) -> DataFrame:
@@ -89,11 +91,22 @@ def title_chances(teams: DataFrame, coming: DataFrame, blocks: int = BLOCKS, dra
 
     def play_out(group: pd.DataFrame) -> pd.DataFrame:
         block = int(group["block"].iloc[0])
-        wins = np.repeat(group["half_wins"].to_numpy(np.int32)[:, None], draws, axis=1)
-        for own, games in zip(wins, group["games"], strict=True):
-            for game in games if games is not None else ():
+        wins = np.repeat(group["half_wins"].to_numpy(np.int16)[:, None], draws, axis=1)
+        schedules = [[] if games is None else list(games) for games in group["games"]]
+        met = Counter(game["seed"] for games in schedules for game in games)
+        for own, games in zip(wins, schedules, strict=True):
+            others, ends = [], np.ones(1)
+            for game in games:
+                if met[game["seed"]] == 1:
+                    # Nobody else here sees the games against other divisions: their wins are drawn all at once.
+                    others.append(game["seed"])
+                    ends = np.convolve(ends, [1 - game["chance"], game["chance"]])
+                    continue
                 luck = np.random.default_rng([game["seed"] % 2**64, block]).random(draws)
-                own += 2 * ((luck < game["chance"]) if game["first"] else (luck >= 1 - game["chance"]))
+                own += np.int16(2) * ((luck < game["chance"]) if game["first"] else (luck >= 1 - game["chance"]))
+            if others:
+                luck = np.random.default_rng([others[0] % 2**64, block]).random(draws)
+                own += 2 * np.searchsorted(ends.cumsum()[:-1], luck, side="right").astype(np.int16)
         top = wins == wins.max(axis=0)
         return pd.DataFrame({"Season": group["Season"], "team_id": group["team_id"], "share": (top / top.sum(axis=0)).mean(axis=1)})
 
