@@ -260,8 +260,11 @@ def similar_documents(spark: SparkSession, documents: DataFrame, percent: int =
     grouped = _labelled(shared, labels)
     mixed = grouped.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
     rest = stored(spark, grouped.join(mixed.select("shingle"), "shingle", "left_semi"), "unlinked_shingles")
-    other = rest.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "place", "component")))
-    pairs = rest.join(other, "shingle").filter(F.col("component") < F.col("other_component"))
+    # The larger set of a pair looks for the smaller, which can only be found by shingles near enough to its beginning to
+    # leave room for a link with a set of at least its size. Text that many sets end with thus joins none of them.
+    small = rest.filter(_possible(percent, F.col("n"), F.col("place"), F.col("n"), F.col("place")))
+    small = small.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("key", "n", "place", "component")))
+    pairs = rest.join(small, "shingle").filter((F.col("component") != F.col("other_component")) & (F.struct("n", "key") > F.struct("other_n", "other_key")))
     pairs = pairs.filter(_possible(percent, F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place")))
     pairs = pairs.select(F.col("key").alias("a"), F.col("other_key").alias("b")).distinct()
     more = _verified(spark, documents, named, stored(spark, pairs, "pairs"), percent)
