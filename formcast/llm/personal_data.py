@@ -10,6 +10,7 @@ is trained on the result. Only the counts of each combination of votes leave the
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ PERSONAL_WORDS = r"(?i)(?:mail|contact|phone|tel|call|mobile|fax|card|account|ib
 OTHER_WORDS = r"(?i)(?:version|isbn|issn|order|item|page|figure|population|total|sum|id)[\s:#.]*$"
 LENGTHS = {"email": (6, 60), "ip": (7, 15), "card": (16, 19), "phone": (11, 18), "number": (10, 19), "secret": (16, 80)}
 CONTEXT = 30
+PIECE = 1000
 
 
 def _digits(text: Column) -> Column:
@@ -75,37 +77,46 @@ def _holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(numbers: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array: each step adds what lies 1, 2, 4 and so on places back, so long arrays take few steps."""
+    steps = F.expr("transform(sequence(0, 30), i -> shiftleft(1, i))")
+
+    def step(totals: Column, back: Column) -> Column:
+        added = F.transform(totals, lambda x, i: F.when(i >= back, add(x, F.get(totals, i - back))).otherwise(x))
+        return F.when(back < F.size(totals), added).otherwise(totals)
+
+    return F.aggregate(steps, numbers, step)
+
+
 def find_matches(text: Column, kind: str) -> Column:
     """The pattern's matches from left to right: array of (start, end, value), code points, end exclusive."""
-    pattern = F.lit(PATTERNS[kind])
-    values, gaps = F.regexp_extract_all(text, pattern, 0), F.split(text, PATTERNS[kind], -1)
     none = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
+    parts = F.struct(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), 0).alias("values"), F.split(text, PATTERNS[kind], -1).alias("gaps"))
 
-    def step(done: Column, i: Column) -> Column:
-        start = done["at"] + F.length(F.get(gaps_of, i))
-        end = start + F.length(F.get(values_of, i))
-        span = F.struct(start.alias("start"), end.alias("end"), F.get(values_of, i).alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
-
-    both = F.array(F.struct(values.alias("values"), gaps.alias("gaps")))
-    # One array element, so that values and gaps are found once and not again at every step.
-    values_of = gaps_of = None
-
-    def run(x: Column) -> Column:
-        nonlocal values_of, gaps_of
-        values_of, gaps_of = x["values"], x["gaps"]
-        steps = F.when(F.size(values_of) > 0, F.sequence(F.lit(0), F.size(values_of) - 1)).otherwise(F.expr("cast(array() as array<int>)"))
-        return F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
+    def spans(x: Column) -> Column:
+        sizes = F.transform(x["values"], lambda value, i: F.length(value) + F.length(F.get(x["gaps"], i)))
+        return _bound(running(sizes, lambda a, b: a + b), lambda ends: F.transform(
+            x["values"], lambda value, i: F.struct((F.get(ends, i) - F.length(value)).alias("start"), F.get(ends, i).alias("end"), value.alias("value"))
+        ))
 
-    found = F.get(F.transform(both, run), F.lit(0))
+    found = _bound(parts, spans)
     maybe = F.contains(text, F.lit(NEEDS[kind])) if kind in NEEDS else text.rlike(PATTERNS[kind])
     return F.when(maybe, found).otherwise(none)
 
 
-def _votes(kind: str, text: Column, span: Column) -> Column:
+def _votes(kind: str, pieces: Column, span: Column) -> Column:
     """The labelers' votes as one number: digits to base 3 (0 against, 1 for, 2 abstains)."""
     value = span["value"]
-    before = F.substr(text, F.greatest(span["start"] + 1 - CONTEXT, F.lit(1)), F.least(span["start"], F.lit(CONTEXT)))
+    # Two pieces of the text hold what stands in front, so that it isn't searched from its beginning for every span.
+    begin = F.greatest(span["start"] - CONTEXT, F.lit(0))
+    piece = F.floor(begin / PIECE).cast("int")
+    near = F.concat(F.get(pieces, piece), F.coalesce(F.get(pieces, piece + 1), F.lit("")))
+    before = F.substr(near, begin % PIECE + 1, F.least(span["start"], F.lit(CONTEXT)))
     form = F.lit(2) if kind == "secret" else (_luhn(_digits(value)) if kind == "number" else _holds(kind, value)).cast("int")
     prefix = value.rlike(PREFIXES[kind]).cast("int")
     words = F.when(before.rlike(PERSONAL_WORDS), 1).when(before.rlike(OTHER_WORDS), 0).otherwise(2)
@@ -119,7 +130,7 @@ def _checked_spans(kind: str) -> Column:
     """The matches in the column of that kind which pass its checks, with the labelers' votes."""
     passed = F.filter(kind, lambda s: _holds(kind, s["value"]))
     rank = F.lit(KINDS.index(kind)).alias("rank")
-    return F.transform(passed, lambda s: F.struct(s["start"].alias("start"), rank, s["end"].alias("end"), _votes(kind, F.col("text"), s).alias("votes")))
+    return F.transform(passed, lambda s: F.struct(s["start"].alias("start"), rank, s["end"].alias("end"), _votes(kind, F.col("pieces"), s).alias("votes")))
 
 
 LABELERS = 4
@@ -186,7 +197,8 @@ def find_personal_data(spark: SparkSession, documents: DataFrame, threshold: flo
     equal rows get equal results. Columns other than doc_id and text are ignored.
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = rows.select("doc_id", "text", *(find_matches(F.col("text"), kind).alias(kind) for kind in KINDS))
+    pieces = F.when(F.length("text") > PIECE, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PIECE}}}"), 0)).otherwise(F.array("text"))
+    rows = rows.select("doc_id", pieces.alias("pieces"), *(find_matches(F.col("text"), kind).alias(kind) for kind in KINDS))
     spans = [_checked_spans(kind) for kind in KINDS]
     found = stored(spark, rows.select("doc_id", F.concat(*spans[:4]).alias("strict"), F.concat(*spans[4:]).alias("loose")), "personal_spans")
     every = found.select(F.explode(F.concat("strict", "loose")).alias("span")).groupBy("span.rank", "span.votes").count()
@@ -200,6 +212,17 @@ def find_personal_data(spark: SparkSession, documents: DataFrame, threshold: flo
         score = F.element_at(score_of, span["rank"] * 100 + span["votes"])
         return F.struct(span["start"].alias("start"), span["rank"].alias("rank"), span["end"].alias("end"), kind.alias("kind"), F.lit(strict).alias("strict"), score.alias("score"))
 
-    free = F.filter("loose", lambda x: ~F.exists("strict", lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])))
+    # Of the strict spans that start before a loose one ends, the farthest end decides whether they overlap.
+    reach = running(F.transform("strict", lambda s: s["end"]), F.greatest)
+    halving = F.expr("transform(sequence(0, 30), i -> shiftleft(1, 30 - i))")
+
+    def overlaps(x: Column) -> Column:
+        starts_before = F.aggregate(
+            halving, F.lit(0), lambda at, step: F.when(F.get("strict", at + step - 1)["start"] < x["end"], at + step).otherwise(at)
+        )
+        return F.coalesce(F.get("reach", starts_before - 1) > x["start"], F.lit(False))
+
+    found = found.withColumn("strict", F.array_sort("strict")).withColumn("reach", reach)
+    free = F.filter("loose", lambda x: ~overlaps(x))
     added = F.filter(F.transform(free, lambda s: scored(s, False)), lambda s: s["score"] >= threshold)
     return found.select("doc_id", F.array_sort(F.concat(F.transform("strict", lambda s: scored(s, True)), added)).alias("spans"))

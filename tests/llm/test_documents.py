@@ -269,3 +269,22 @@ def test_strict_personal_data_equals_plain_patterns(spark):
         assert strict == plain_spans(texts[r["doc_id"]]), texts[r["doc_id"]]
     assert find_personal_data(spark, table(spark, [])).count() == 0
     assert hashlib.sha256(b"").hexdigest().startswith("e3b0")
+
+
+def test_spans_far_into_long_texts_and_overlapping_ones(spark):
+    # Made-up secrets: the first overlaps an address, the other ones lie far into long texts.
+    fill = "é words " * 400
+    texts = [f"{fill}token=abcd1234efgh5678 {fill}a.b@example.org", "password=username1234@example.org token=abcd1234efgh5678", "a.b@example.org, " * 5000]
+    found = {r["doc_id"]: r["spans"] for r in find_personal_data(spark, table(spark, texts), threshold=0.0).collect()}
+    assert [(s["kind"], s["start"]) for s in found[0]] == [("secret", len(fill)), ("email", 2 * len(fill) + 23)]
+    assert [(s["kind"], s["start"]) for s in found[1]] == [("email", 9), ("secret", 34)]
+    assert [s["start"] for s in found[2]] == list(range(0, 17 * 5000, 17))
+
+
+def test_documents_that_share_a_template_are_not_compared(spark):
+    rng = random.Random(4)
+    template = prose(rng, 160)
+    texts = [f"{template} {prose(rng, 40)}" for _ in range(60)]
+    texts.append(f"{template} {' '.join(texts[0].split()[160:190])} {prose(rng, 10)}")
+    found = {r["doc_id"]: r["component_id"] for r in similar_documents(spark, table(spark, texts)).collect()}
+    assert found == {i: 0 if i == 60 else i for i in range(61)}
