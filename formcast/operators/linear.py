@@ -42,11 +42,15 @@ def _derivatives(x: np.ndarray, y: np.ndarray, beta: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Some of the feature columns, named by their places, with the mean and scale that each is standardised by."""
+    """Some of the feature columns, named by their places, with the mean and scale that each is standardised by.
+
+    A fit with ``last_step`` uses only the rows up to that step of its fold.
+    """
 
     places: list[int]
     means: list[float]
     scales: list[float]
+    last_step: int | None = None
 
     def standardised(self, values: np.ndarray) -> np.ndarray:
         return (values[:, self.places] - self.means) / self.scales
@@ -75,6 +79,8 @@ def _derivative_sums(
                     if sets:
                         x = sets[fit].standardised(values)
                         complete = ~np.isnan(x).any(axis=1)
+                        if sets[fit].last_step is not None:
+                            complete &= fold["_step"].to_numpy() <= sets[fit].last_step
                         x, y = x[complete], y[complete]
                     totals[fit] += _derivatives(np.column_stack([np.ones(len(x)), x]), y, betas[fit])
         for fit, sums in totals.items():
@@ -202,15 +208,18 @@ def fit_feature_sets(
     l2: float = 1.0,
     max_iter: int = 100,
     tol: float = 1e-6,
+    step: str | None = None,
 ) -> DataFrame:
     """Fit logistic models on several sets of features per fold, reading the rows once per pass for all of them.
 
     ``sets`` has one entry per fit, named by an integer for the set and the fold's keys. Returns ``set_key``, the fold
     keys, ``intercept``, ``coefficients`` (of the standardised features), and the same model for features as they are:
     ``base`` and ``slopes``, one slope per column in ``features``, null for those outside the set. A fit uses the rows
-    that have all its features; those without rows of both classes get no model.
+    that have all its features; those without rows of both classes get no model. ``step`` names the column that a
+    set's ``last_step`` refers to; it has no nulls.
     """
-    rows = train.select(*fold_keys, F.col(label).cast("double").alias("_y"), *(F.col(c).cast("double").alias(c) for c in features))
+    steps = [F.col(step).alias("_step")] if step else []
+    rows = train.select(*fold_keys, F.col(label).cast("double").alias("_y"), *(F.col(c).cast("double").alias(c) for c in features), *steps)
     rows = rows.where(F.col("_y").isNotNull())
     single = set()
 

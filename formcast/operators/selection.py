@@ -46,8 +46,12 @@ def scaling_stats(train: DataFrame, fold_keys: list[str], features: list[str]) -
     )
 
 
-def anova_f_scores(train: DataFrame, fold_keys: list[str], label: str, features: list[str]) -> DataFrame:
-    """Per (fold, feature): n, F against ``label`` and rank (1 = best) within the fold."""
+def class_moments(rows: DataFrame, keys: list[str], label: str, features: list[str]) -> DataFrame:
+    """Per (keys, label, feature) with values: their count, mean, population variance, minimum and maximum.
+
+    ``merge_moments`` puts these numbers of several groups together, so statistics of overlapping sets of rows
+    can be had from one pass.
+    """
     aggs = []
     for i, c in enumerate(features):
         aggs += [
@@ -57,10 +61,30 @@ def anova_f_scores(train: DataFrame, fold_keys: list[str], label: str, features:
             F.min(F.col(c)).alias(f"min__{i}"),
             F.max(F.col(c)).alias(f"max__{i}"),
         ]
-    by_class = train.where(F.col(label).isNotNull()).groupBy(*fold_keys, label).agg(*aggs)
-    long = _long(by_class, fold_keys + [label], features, ["n", "mean", "var", "min", "max"]).where(
-        F.col("n") > 0
+    by_class = rows.groupBy(*keys, label).agg(*aggs)
+    return _long(by_class, [*keys, label], features, ["n", "mean", "var", "min", "max"]).where(F.col("n") > 0)
+
+
+def merge_moments(moments: DataFrame, keys: list[str]) -> DataFrame:
+    """The moments of all rows that share ``keys``, from those of the groups they are split into."""
+    group = Window.partitionBy(*keys, "feature")
+    whole = moments.withColumn("_mean", F.sum(F.col("n") * F.col("mean")).over(group) / F.sum("n").over(group))
+    return whole.groupBy(*keys, "feature", "position").agg(
+        F.sum("n").alias("n"),
+        F.max("_mean").alias("mean"),
+        (F.sum(F.col("n") * (F.col("var") + F.pow(F.col("mean") - F.col("_mean"), 2))) / F.sum("n")).alias("var"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
     )
+
+
+def anova_f_scores(train: DataFrame, fold_keys: list[str], label: str, features: list[str]) -> DataFrame:
+    """Per (fold, feature): n, F against ``label`` and rank (1 = best) within the fold."""
+    return f_scores(class_moments(train.where(F.col(label).isNotNull()), fold_keys, label, features), fold_keys)
+
+
+def f_scores(long: DataFrame, fold_keys: list[str]) -> DataFrame:
+    """Like ``anova_f_scores``, from the moments of each class of a fold."""
     per_feature = Window.partitionBy(*fold_keys, "feature")
     total_n = F.sum("n").over(per_feature)
     grand_mean = F.sum(F.col("n") * F.col("mean")).over(per_feature) / total_n

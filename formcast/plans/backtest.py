@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from formcast.operators import linear, metrics
 from formcast.operators.joins import join_per_fold
-from formcast.operators.selection import anova_f_scores, complete_scores, scaling_stats
+from formcast.operators.selection import anova_f_scores, class_moments, complete_scores, f_scores, merge_moments, scaling_stats
 from formcast.sources.store import stored
 
 # Model candidates in the order that breaks F ties (the later one wins).
@@ -58,30 +58,6 @@ def season_roles(rows: DataFrame, train_weeks: int = TRAIN_WEEKS) -> DataFrame:
     return rows.withColumn("role", role)
 
 
-def train_cut_roles(rows: DataFrame, cuts: list[int], cut_col: str = "train_weeks") -> DataFrame:
-    """Folds (cut, Season) for each training cut: train weeks <= cut, validation weeks > cut."""
-    exploded = rows.withColumn(cut_col, F.explode(F.array(*[F.lit(int(c)) for c in cuts])))
-    week = F.col("Game_Week")
-    return exploded.withColumn(
-        "role", F.when(week <= F.col(cut_col), F.lit("train")).when(week > F.col(cut_col), F.lit("validation"))
-    )
-
-
-def weekly_roles(rows: DataFrame, weeks: list[int]) -> DataFrame:
-    """Walk-forward folds (Season, week): train on weeks before ``week``, validate on ``week`` itself.
-
-    Each row joins only the folds it takes part in (rows after the fold week are in none), so the row
-    count grows by at most the number of fold weeks.
-    """
-    lo, hi = min(weeks), max(weeks)
-    wk = F.col("Game_Week")
-    fold_weeks = F.filter(F.sequence(F.greatest(wk, F.lit(lo)), F.lit(hi)), lambda w: w >= lo)
-    exploded = rows.where(wk.isNotNull() & (wk <= hi)).withColumn("week", F.explode(fold_weeks))
-    return exploded.withColumn(
-        "role", F.when(wk < F.col("week"), F.lit("train")).otherwise(F.lit("validation"))
-    )
-
-
 @dataclass
 class BacktestResult:
     """All stages of one backtest run, each a DataFrame keyed by the fold keys."""
@@ -264,6 +240,23 @@ def run_backtest(
     return BacktestResult(folds, scaling, scores, selection, fits, predictions, fold_metrics)
 
 
+def _score_sets(validation: DataFrame, fit_keys: list[str], name: str) -> DataFrame:
+    """Metrics per fit, from validation rows joined to the ``base`` and ``slopes`` of each model that predicts them."""
+    margin = F.col("base")
+    for i, feature in enumerate(CANDIDATES):
+        slope = F.get("slopes", F.lit(i))
+        margin = margin + F.when(slope.isNull(), 0.0).otherwise(slope * F.col(feature))
+    scored = validation.select(*fit_keys, LABEL, margin.alias("_margin")).where(F.col("_margin").isNotNull())
+    predictions = stored(
+        validation.sparkSession,
+        scored.select(*fit_keys, LABEL, linear.sigmoid(F.col("_margin")).alias("probability"), (F.col("_margin") > 0).cast("int").alias("predicted")),
+        f"{name}_predictions",
+    )
+    confusion = metrics.confusion_metrics(predictions, fit_keys, LABEL, "predicted")
+    auc = metrics.exact_auc(predictions, fit_keys, LABEL, "probability").select(*fit_keys, "roc_auc")
+    return confusion.join(auc, fit_keys, "full")
+
+
 def sweep_feature_counts(folded: DataFrame, fold_keys: list[str], ks: list[int], name: str) -> DataFrame:
     """Backtest every fold of ``folded`` with each number of selected features in ``ks``: one row per fold and ``k``.
 
@@ -287,21 +280,59 @@ def sweep_feature_counts(folded: DataFrame, fold_keys: list[str], ks: list[int],
                 sets[k, *fold] = linear.FeatureSet(*([row[c] for row in chosen] for c in ("position", "mean", "scale")))
     fit_keys = ["k", *fold_keys]
     fits = stored(spark, linear.fit_feature_sets(train, fold_keys, "k", LABEL, CANDIDATES, sets), f"{name}_fits")
-    margin = F.col("base")
-    for i, feature in enumerate(CANDIDATES):
-        slope = F.get("slopes", F.lit(i))
-        margin = margin + F.when(slope.isNull(), 0.0).otherwise(slope * F.col(feature))
-    scored = join_per_fold(validation, fits.select(*fit_keys, "base", "slopes"), fold_keys, count=len(sets))
-    scored = scored.select(*fit_keys, LABEL, margin.alias("_margin")).where(F.col("_margin").isNotNull())
-    predictions = stored(
-        spark, scored.select(*fit_keys, LABEL, linear.sigmoid(F.col("_margin")).alias("probability"), (F.col("_margin") > 0).cast("int").alias("predicted")), f"{name}_predictions"
-    )
-    confusion = metrics.confusion_metrics(predictions, fit_keys, LABEL, "predicted")
-    auc = metrics.exact_auc(predictions, fit_keys, LABEL, "probability").select(*fit_keys, "roc_auc")
+    scored = _score_sets(join_per_fold(validation, fits.select(*fit_keys, "base", "slopes"), fold_keys, count=len(sets)), fit_keys, name)
     each = F.explode(F.array(*map(F.lit, ks))).alias("k")
     selection = select_top(ranked.select("*", each), fold_keys, "k")
     folds = every.select(*fold_keys).distinct().select("*", each)
-    return _fold_metrics(folds, every, selection, fits.drop("base", "slopes"), confusion.join(auc, fit_keys, "full"), fold_keys, fit_keys)
+    return _fold_metrics(folds, every, selection, fits.drop("base", "slopes"), scored, fold_keys, fit_keys)
+
+
+def sweep_training_cuts(model_rows: DataFrame, cuts: list[int], name: str, next_week: bool = False) -> DataFrame:
+    """Backtest each season with every training cut ``n``: train on weeks up to n, validate on later ones.
+
+    With ``next_week``, only week n + 1 is predicted. One row per (n, Season), with the best candidate as ``selected``.
+
+    The rows are stored once, whatever the number of cuts. One pass over them sums up each week; what a cut needs for
+    scaling and F is put together from its weeks. Each Newton pass serves the models of all cuts.
+    """
+    spark = model_rows.sparkSession
+    every = stored(spark, model_rows.select("Season", "Game_Week", LABEL, *CANDIDATES), f"{name}_rows")
+    dated = every.where(F.col("Game_Week").isNotNull())
+    each = F.explode(F.array(*map(F.lit, cuts))).alias("n_weeks")
+    trains = F.col("Game_Week") <= F.col("n_weeks")
+    validates = F.col("Game_Week") == F.col("n_weeks") + 1 if next_week else ~trains
+    fit_keys = ["n_weeks", "Season"]
+
+    weeks = stored(spark, class_moments(dated, ["Season", "Game_Week"], LABEL, CANDIDATES), f"{name}_weeks")
+    classes = stored(spark, merge_moments(weeks.select("*", each).where(trains), [*fit_keys, LABEL]), f"{name}_classes")
+    scores = complete_scores(f_scores(classes.where(F.col(LABEL).isNotNull()), fit_keys), classes, fit_keys, CANDIDATES)
+    constant = (F.col("min") == F.col("max")) | (F.col("var") == 0)
+    scaling = merge_moments(classes, fit_keys).select(
+        *fit_keys, "feature", "mean", F.when(constant, 1.0).otherwise(F.sqrt("var")).alias("scale")
+    )
+    best = stored(spark, scores.where(F.col("rank") == 1).join(scaling, [*fit_keys, "feature"]), f"{name}_best")
+    sets = {
+        (r["n_weeks"], r["Season"]): linear.FeatureSet([r["position"]], [r["mean"]], [r["scale"]], r["n_weeks"])
+        for r in best.where(F.col("Season").isNotNull()).collect()
+    }
+    train = dated.where(F.col("Game_Week") <= max(cuts))
+    fits = stored(spark, linear.fit_feature_sets(train, ["Season"], "n_weeks", LABEL, CANDIDATES, sets, step="Game_Week"), f"{name}_fits")
+    predicted = join_per_fold(dated, fits.select(*fit_keys, "base", "slopes"), ["Season"], count=len(sets)).where(validates)
+    counts = dated.groupBy("Season", "Game_Week").count().select("*", each).groupBy(*fit_keys).agg(
+        F.sum(F.when(trains, F.col("count"))).alias("training_rows"), F.sum(F.when(validates, F.col("count"))).alias("validation_rows")
+    )
+    found = fits.join(best, fit_keys).select(*fit_keys, F.col("feature").alias("selected")).join(_score_sets(predicted, fit_keys, name), fit_keys, "left")
+    folds = every.select("Season").distinct().select("*", each)
+    none = F.lit(0).cast("long")
+    return folds.join(counts, fit_keys, "left").join(found, fit_keys, "left").select(
+        F.col("n_weeks").alias("n"),
+        "Season",
+        F.coalesce("training_rows", none).alias("training_rows"),
+        F.coalesce("validation_rows", none).alias("validation_rows"),
+        "selected",
+        "accuracy",
+        "roc_auc",
+    )
 
 
 SEASON_BACKTEST_COLUMNS = [
@@ -358,33 +389,14 @@ def k_sweep(model_rows: DataFrame, ks: list[int] | None = None) -> DataFrame:
 
 
 def train_weeks_sweep(model_rows: DataFrame, cuts: list[int] | None = None) -> DataFrame:
-    cuts = cuts or list(range(4, 15))
-    result = run_backtest(
-        train_cut_roles(model_rows, cuts), ["train_weeks", "Season"], CANDIDATES, 1, name="train_weeks_sweep"
-    )
-    return result.fold_metrics.select(
-        F.col("train_weeks").alias("n"),
-        "Season",
-        "training_rows",
-        "validation_rows",
-        F.element_at("selected", 1).alias("selected"),
-        "accuracy",
-        "roc_auc",
-    )
+    return sweep_training_cuts(model_rows, cuts or list(range(4, 15)), "train_weeks_sweep")
 
 
 def walk_forward(model_rows: DataFrame, weeks: list[int] | None = None) -> DataFrame:
-    weeks = weeks or list(range(9, 19))
-    result = run_backtest(weekly_roles(model_rows, weeks), ["Season", "week"], CANDIDATES, 1, name="walk_forward")
-    return result.fold_metrics.where(F.col("validation_rows") > 0).select(
-        "Season",
-        "week",
-        "training_rows",
-        "validation_rows",
-        F.element_at("selected", 1).alias("selected"),
-        "accuracy",
-        "roc_auc",
-    )
+    """For each of ``weeks``, the model fitted on the season's earlier weeks, tested on that week."""
+    cuts = [week - 1 for week in weeks or range(9, 19)]
+    tested = sweep_training_cuts(model_rows, cuts, "walk_forward", next_week=True).where(F.col("validation_rows") > 0)
+    return tested.select("Season", (F.col("n") + 1).alias("week"), "training_rows", "validation_rows", "selected", "accuracy", "roc_auc")
 
 
 def feature_drift(model_rows: DataFrame, train_weeks: int = TRAIN_WEEKS, candidates: list[str] = CANDIDATES) -> DataFrame:

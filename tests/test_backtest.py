@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from formcast import jobs
 from formcast.operators.linear import fit_logistic
-from formcast.operators.selection import anova_f_scores, scaling_stats
+from formcast.operators.selection import anova_f_scores, class_moments, merge_moments, scaling_stats
 from formcast.plans import backtest as bt
 from formcast.plans.preprocess import _vif_steps, yeo_johnson_value
 
@@ -150,6 +150,18 @@ def test_anova_f_and_ties_to_later_feature(spark):
     assert got["b"]["rank"] == 1 and got["a"]["rank"] == 2
 
 
+def test_moments_of_weeks_merge_to_those_of_the_season(spark):
+    rows = [(1, 1, 0.1, 3.0, 0), (1, 1, 0.1, None, 1), (1, 2, 0.1, 5.0, 0), (1, 3, 0.1, -7.5, 1), (1, 3, 0.1, 1e6, 0), (2, 1, 0.1, None, 1)]
+    df = spark.createDataFrame(rows, "fold int, week int, a double, b double, y int")
+    merged = merge_moments(class_moments(df, ["fold", "week"], "y", ["a", "b"]), ["fold"])
+    got = {(r["fold"], r["feature"]): r for r in merged.collect()}
+    want = {(r["fold"], r["feature"]): r for r in scaling_stats(df, ["fold"], ["a", "b"]).collect() if r["n"]}
+    assert sorted(got) == sorted(want) == [(1, "a"), (1, "b"), (2, "a")]
+    for key, r in want.items():
+        assert got[key]["n"] == r["n"] and math.isclose(got[key]["mean"], r["mean"])
+        assert math.isclose(math.sqrt(got[key]["var"]), r["std"], rel_tol=1e-12, abs_tol=1e-12)
+
+
 def test_logistic_fit_on_scaled_feature(spark):
     xs = [1, 2, 3, 4, 5, 6]
     mean, sd = 3.5, math.sqrt(sum((x - 3.5) ** 2 for x in xs) / 6)
