@@ -99,6 +99,37 @@ def test_lines_one_word_from_an_earlier_line_go(spark):
     assert dedup_lines(spark, table(spark, [])).count() == 0
 
 
+def word_distance(a, b):
+    a, b = a.split(), b.split()
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_long_lines_may_differ_in_more_words(spark):
+    rng = random.Random(8)
+    texts = []
+    for n, edits in [(48, 2), (60, 2), (60, 3), (97, 2), (99, 4), (130, 4), (200, 2), (200, 8), (200, 9), (420, 16), (420, 40), (3000, 64)]:
+        line = prose(rng, n)
+        changed = line.split()
+        for at in sorted(rng.sample(range(n), edits), reverse=True):
+            changed[at : at + 1] = rng.choice([["new"], ["new", changed[at]], []])
+        texts += [line, " ".join(changed)]
+    found = {r["doc_id"]: r["n_removed"] for r in dedup_lines(spark, table(spark, texts)).collect()}
+
+    def bound(n):
+        return 1 if n < 50 else min(64, 2 ** (n // 50).bit_length())
+
+    for i in range(0, len(texts), 2):
+        # The bound is that of the longer line.
+        near = word_distance(texts[i], texts[i + 1]) <= max(bound(len(t.split())) for t in texts[i : i + 2])
+        assert (found[i], found[i + 1]) == (0, int(near)), i
+    assert sum(found.values()) >= 7
+
+
 def test_short_lines_and_white_space_count_as_words_do(spark):
     short = "we sat by the old mill and ate our bread"
     texts = [
