@@ -1,10 +1,11 @@
 import itertools
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.plans.forecast import season_forecast
+from formcast.plans.forecast import drawn_shares, exact_shares, season_forecast
 
 GAMES = "Season int, Tm string, Link string, Game_Week int, PF int, PA int, HA int, scraped_at int, games_id long"
 TEAMS = "team_id long, Tm string, league string, division string"
@@ -97,3 +98,26 @@ def test_seasons_without_known_games_and_empty_tables(spark):
     late = season_forecast(spark.createDataFrame(scrapes(played=PLAYED[5:6]), GAMES).where("Link like 'g6%'"), teams).collect()
     assert {row["expected_wins"] for row in late} == {0.5}
     assert season_forecast(spark.createDataFrame([], GAMES), teams).count() == 0
+
+
+def test_exact_title_chances_agree_with_playing_out_the_season():
+    # Five teams meet in rounds; each also has two games against others.
+    chances = {(i, j): 0.2 + 0.1 * ((3 * i + j) % 7) for i in range(5) for j in range(i + 1, 5)}
+    schedules = [[] for _ in range(5)]
+    for seed, ((i, j), chance) in enumerate(chances.items()):
+        schedules[i].append((seed, True, chance))
+        schedules[j].append((seed, False, 1 - chance))
+    for i, games in enumerate(schedules):
+        games += [(100 + i, True, 0.5), (200 + i, False, 0.3 + 0.1 * i)]
+    met = Counter(seed for games in schedules for seed, _, _ in games)
+    exact = exact_shares([6, 4, 5, 8, 2], schedules, met)
+    assert exact.sum() == pytest.approx(1, abs=1e-12)
+    np.testing.assert_allclose(exact, drawn_shares([6, 4, 5, 8, 2], schedules, met, 2, 40_000), atol=0.01)
+    assert exact_shares([6, 4, 5, 8, 2], schedules, met, cells=100) is None
+
+
+def test_title_chances_are_exact(spark):
+    found = season_forecast(spark.createDataFrame(scrapes(), GAMES), spark.createDataFrame(REGISTER, TEAMS)).collect()
+    _, titles = by_enumeration(PLAYED)
+    for row in found:
+        assert row["title_chance"] == pytest.approx(titles[row["Tm"]], abs=1e-5)
