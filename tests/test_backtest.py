@@ -1,6 +1,7 @@
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -279,3 +280,30 @@ def test_tuned_backtest_takes_what_did_best_in_earlier_seasons(spark, small):
         assert math.isclose(r["default_accuracy"], results[season, 0.6, 1]["accuracy"], abs_tol=1e-9)
         for metric in ("accuracy", "precision", "recall", "f1", "roc_auc"):
             assert math.isclose(r[metric], want[metric], abs_tol=1e-9)
+
+
+@pytest.fixture(scope="module")
+def plain_rows(spark):
+    """Model rows of two seasons whose results follow from two of the candidates."""
+    from formcast.plans.backtest import CANDIDATES
+
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(400, len(CANDIDATES))).round(3)
+    won = x[:, 1] - x[:, 2] + rng.normal(size=400) > 0
+    rows = [(i, 2020 + i % 2, 1 + i // 2 % 16, int(won[i]), *map(float, x[i])) for i in range(400)]
+    return spark.createDataFrame(rows, ["games_id", "Season", "Game_Week", "Result", *CANDIDATES])
+
+
+def test_sweep_stores_only_the_predictions_it_ranks(spark, plain_rows):
+    from formcast.plans.backtest import season_roles, sweep_accuracies, sweep_feature_counts
+    from formcast.session import shared_dir
+
+    folded = season_roles(plain_rows)
+    whole = {(r["k"], r["Season"]): r for r in sweep_feature_counts(folded, ["Season"], [1, 2, 12], "sweep_whole").collect()}
+    results, rank_metric = sweep_accuracies(folded, ["Season"], [1, 2, 12], "sweep_lean")
+    for row in results.collect():
+        assert row["accuracy"] == whole[row["k"], row["Season"]]["accuracy"] and row["roc_auc"] is None
+    chosen = results.where("k = 2")
+    assert {(r["k"], r["Season"]): r["roc_auc"] for r in rank_metric(chosen).collect()} == {key: r["roc_auc"] for key, r in whole.items() if key[0] == 2}
+    predictions = {name: spark.read.parquet(f"{shared_dir(spark)}/tables/{name}_predictions/*").count() for name in ("sweep_whole", "sweep_lean")}
+    assert predictions["sweep_whole"] == 3 * predictions["sweep_lean"] > 0
