@@ -30,8 +30,9 @@ def full_method_backtest(model_rows: DataFrame, features: list[str] = CANDIDATES
     results, has only its counts.
     """
     spark = model_rows.sparkSession
-    rows = season_roles(model_rows.dropna(subset=features)).select("games_id", "Season", "role", LABEL, *features)
-    rows = stored(spark, rows.where(F.col("Season").isNotNull()), "method_rows")
+    rows = stored(spark, season_roles(model_rows).select("games_id", "Season", "role", LABEL, *features), "method_rows")
+    # Filtered once stored, as Spark would work out the features once more to filter by them.
+    rows = rows.dropna(subset=["Season", *features])
     powers = yeo_johnson(rows.where("role = 'train'"), ["Season"], features).withColumnRenamed("lambda", "power")
     powers = stored(spark, _by_position(powers, ["power"], features), "method_powers")
     straight = {c: yeo_johnson_by(F.col(c).cast("double"), F.col(f"power__{i}")) for i, c in enumerate(features)}

@@ -307,3 +307,19 @@ def test_sweep_stores_only_the_predictions_it_ranks(spark, plain_rows):
     assert {(r["k"], r["Season"]): r["roc_auc"] for r in rank_metric(chosen).collect()} == {key: r["roc_auc"] for key, r in whole.items() if key[0] == 2}
     predictions = {name: spark.read.parquet(f"{shared_dir(spark)}/tables/{name}_predictions/*").count() for name in ("sweep_whole", "sweep_lean")}
     assert predictions["sweep_whole"] == 3 * predictions["sweep_lean"] > 0
+
+
+def test_features_are_worked_out_once(spark, plain_rows):
+    from formcast.plans.method import full_method_backtest
+    from formcast.plans.models import random_forest_backtest
+
+    for backtest in (full_method_backtest, lambda rows: random_forest_backtest(rows, trees=2, depth=2)):
+        made = spark.sparkContext.accumulator(0)
+
+        @F.udf("double")
+        def feature(x, made=made):
+            made.add(1)
+            return x
+
+        assert backtest(plain_rows.withColumn("EMA_PF", feature("EMA_PF"))).count() == 2
+        assert made.value == 400
