@@ -7,7 +7,7 @@ tenures are both bounded by the seasons it played, so no key grows with the tabl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.columns import name_key
@@ -33,6 +33,22 @@ def tenure_at_game(current: DataFrame, tenures: DataFrame) -> DataFrame:
     )
 
 
+def tenures_by(key: str, rows: DataFrame, tenures: DataFrame) -> DataFrame:
+    """Per value of ``key``, the ``tenures`` of all team codes that its rows have: few, however many rows there are."""
+    tenure = F.struct("start_date", "tenure_id", "coach_id", F.col("Coach").alias("tenure_coach"), "end_date", "Tm")
+    return rows.select(key, "Tm").distinct().join(tenures, "Tm").groupBy(key).agg(F.collect_list(tenure).alias("tenures"))
+
+
+def tenure_in_force() -> Column:
+    """From ``tenures``, what ``tenure_at_game`` finds: the tenure of the row's team on its day with the latest start, then id."""
+
+    def holds(t: Column) -> Column:
+        day = F.col("Game_Date")
+        return (t["Tm"] == F.col("Tm")) & (t["start_date"] <= day) & (t["end_date"].isNull() | (day <= t["end_date"]))
+
+    return F.array_max(F.filter("tenures", holds))
+
+
 def coach_at_game(current: DataFrame, tenures: DataFrame) -> DataFrame:
     """Each current game row with the tenure in force that day and whether the scraped name agrees."""
     best = tenure_at_game(current, tenures)

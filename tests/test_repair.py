@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from formcast.plans.repair import repair_games
+from formcast.plans.repair import repair_games, repaired_games
 from formcast.sources import snapshots
 from formcast.sources.tables import GAMES_COLUMNS, read_table
 
@@ -33,3 +33,10 @@ def test_a_stopped_run_leaves_both_tables_as_they_were(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         snapshots.publish(spark, {"a": spark.range(3), "b": broken}, root)
     assert [snapshots.published(spark, root, name).count() for name in ("a", "b")] == [2, 2]
+
+
+def test_whole_rows_are_shuffled_once(spark, odd):
+    tables = [read_table(spark, odd, name) for name in ("games", "coach_tenures", "venues")]
+    plan = repaired_games(*tables)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(games_id" not in plan and "hashpartitioning(FullTeam" not in plan
+    assert plan.count("REPARTITION_BY_COL") == 1
