@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from formcast.operators.versions import GAME_KEY, latest_versions
 from formcast.plans import features as feat
 from formcast.plans.market import pre_kickoff
-from formcast.sources.increments import apply_batch, read_increments
+from formcast.sources.increments import apply_batch, batch_path, read_increments
 from formcast.sources.tables import GAMES_COLUMNS, GAMES_SCHEMA, LINE_MOVES_SCHEMA, nan_to_null
 
 TEAM_SEASON = ["FullTeam", "Season"]
@@ -72,7 +72,8 @@ def apply_games(spark: SparkSession, batch: DataFrame, table: str, batch_id: str
     """Commit the batch's latest version per key as an increment; returns the team seasons it touched."""
     latest = latest_versions(nan_to_null(batch.select(*GAMES_COLUMNS)), GAME_KEY, ["scraped_at", "games_id"])
     apply_batch(spark, latest, table, batch_id)
-    return batch.select(*TEAM_SEASON).distinct()
+    # Read from the increment, as asking ``batch`` would work it out once more.
+    return spark.read.schema(GAMES_SCHEMA).parquet(batch_path(table, batch_id)).select(*TEAM_SEASON).distinct()
 
 
 def stream_current_games(spark: SparkSession, source: str, state: str, files_per_batch: int = 1) -> DataFrame | None:
@@ -105,10 +106,15 @@ def rebuild_team_seasons(
     markers: str,
     batch_id: str,
 ) -> None:
-    """Rebuild a derived table for the touched team seasons from their current rows."""
-    current = current_view(spark, current_table)
-    affected = current.join(touched, TEAM_SEASON, "left_semi")
-    apply_batch(spark, build(affected), table, batch_id)
+    """Rebuild a derived table for the touched team seasons from their current rows.
+
+    Only rows of their seasons are read, and they are shuffled once: each team season comes together before its latest
+    versions are chosen, and stays so for ``build``. An increment has one version per key, so there are few of them.
+    """
+    seasons = [row["Season"] for row in touched.select("Season").distinct().collect()]
+    rows = read_increments(spark, current_table, with_batch(GAMES_SCHEMA)).where(F.col("Season").isin(seasons)).select(*GAMES_COLUMNS)
+    affected = rows.join(touched, TEAM_SEASON, "left_semi").repartition(*TEAM_SEASON)
+    apply_batch(spark, build(latest_versions(affected, GAME_KEY, ["scraped_at", "games_id"])), table, batch_id)
     apply_batch(spark, touched, markers, batch_id)
 
 
