@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from formcast.operators import potentials
 from formcast.plans.ratings import team_ratings
 
 COLUMNS = "Season int, FullTeam string, Opp string, PF int, PA int"
@@ -46,3 +47,23 @@ def test_equals_a_dense_solution(spark):
 
 def test_no_games_give_no_ratings(spark):
     assert team_ratings(spark, spark.createDataFrame([], COLUMNS)).count() == 0
+
+
+def test_only_groups_too_large_for_one_task_take_steps(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = season(2023, [9, 14, 5], rng)
+    table = spark.createDataFrame(rows, COLUMNS)
+    by_steps, stepped = potentials._values_by_steps, []
+
+    def watched(spark, pairs, *rest):
+        stepped.append({row["node"].split("-")[0] for row in pairs.select("node").distinct().collect()})
+        return by_steps(spark, pairs, *rest)
+
+    monkeypatch.setattr(potentials, "_values_by_steps", watched)
+    whole = {row["team"]: row["rating"] for row in team_ratings(spark, table).collect()}
+    assert stepped == []
+    monkeypatch.setattr(potentials, "MOST_NODES", 10)
+    parted = {row["team"]: row["rating"] for row in team_ratings(spark, table).collect()}
+    assert stepped == [{"1"}]
+    assert whole == pytest.approx(by_numpy(rows), abs=1e-6)
+    assert parted == pytest.approx(by_numpy(rows), abs=1e-6)
