@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from formcast.operators import joins
 from formcast.operators.versions import GAME_KEY, latest_versions
 from formcast.plans import features as feat
 from formcast.plans.market import pre_kickoff
@@ -110,10 +111,14 @@ def rebuild_team_seasons(
 
     Only rows of their seasons are read, and they are shuffled once: each team season comes together before its latest
     versions are chosen, and stays so for ``build``. An increment has one version per key, so there are few of them.
+    A few touched team seasons are sent to the rows before these move. Many are met in the shuffle itself.
     """
     seasons = [row["Season"] for row in touched.select("Season").distinct().collect()]
     rows = read_increments(spark, current_table, with_batch(GAMES_SCHEMA)).where(F.col("Season").isin(seasons)).select(*GAMES_COLUMNS)
-    affected = rows.join(touched, TEAM_SEASON, "left_semi").repartition(*TEAM_SEASON)
+    if touched.count() <= joins.PER_FOLD_BROADCAST_ROWS:
+        affected = rows.join(F.broadcast(touched), TEAM_SEASON, "left_semi").repartition(*TEAM_SEASON)
+    else:
+        affected = rows.join(touched.hint("merge"), TEAM_SEASON, "left_semi")
     apply_batch(spark, build(latest_versions(affected, GAME_KEY, ["scraped_at", "games_id"])), table, batch_id)
     apply_batch(spark, touched, markers, batch_id)
 
