@@ -1,5 +1,9 @@
 import random
 
+import numpy as np
+import pandas as pd
+
+from formcast.operators.linear import _larger
 from formcast.plans import backtest as bt
 from formcast.plans.models import gradient_boosting_backtest, random_forest_backtest
 
@@ -41,3 +45,10 @@ def test_tree_models_beat_the_majority_class_on_planted_signal(spark):
             assert r["training_rows"] == 8 * 40 and r["validation_rows"] == 10 * 40
             assert r["accuracy"] > baseline + 0.2
             assert r["roc_auc"] > 0.9
+
+
+def test_small_batches_are_put_together():
+    batches = [pd.DataFrame({"x": np.arange(3) + 3 * i}) for i in range(5)]
+    joined = [batch["x"].tolist() for batch in _larger(iter(batches), size=6)]
+    assert joined == [[0, 1, 2, 3, 4, 5], [6, 7, 8, 9, 10, 11], [12, 13, 14]]
+    assert list(_larger(iter([]))) == []
