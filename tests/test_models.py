@@ -47,6 +47,12 @@ def test_tree_models_beat_the_majority_class_on_planted_signal(spark):
             assert r["roc_auc"] > 0.9
 
 
+def test_smoothing_sweep_counts_its_stored_rows(spark, small):
+    from formcast import jobs
+
+    assert "games.parquet" not in "".join(jobs.backtest_alpha_sweep(spark, small).inputFiles())
+
+
 def test_small_batches_are_put_together():
     batches = [pd.DataFrame({"x": np.arange(3) + 3 * i}) for i in range(5)]
     joined = [batch["x"].tolist() for batch in _larger(iter(batches), size=6)]
