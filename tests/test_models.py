@@ -2,9 +2,11 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from formcast.operators.linear import _larger
 from formcast.plans import backtest as bt
+from formcast.plans import models
 from formcast.plans.models import gradient_boosting_backtest, random_forest_backtest
 
 
@@ -47,6 +49,31 @@ def test_tree_models_beat_the_majority_class_on_planted_signal(spark):
             assert r["roc_auc"] > 0.9
 
 
+def _works_out(df, column):
+    return column in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_compared_models_read_rows_that_are_worked_out_once(spark, monkeypatch):
+    rows = _planted_rows(spark).withColumn("Spread", F.expr("Spread + 0 * hash('form')"))
+    assert _works_out(rows, "Project")
+    given = []
+
+    def backtest(model_rows):
+        given.append(model_rows)
+        return spark.createDataFrame([(2030, 0.5, 0.5)], "Season int, accuracy double, roc_auc double")
+
+    class Result:
+        def __init__(self, model_rows):
+            self.fold_metrics = backtest(model_rows)
+
+    monkeypatch.setattr(bt, "season_backtest", Result)
+    for name in ("logistic_all_features", "linear_regression_backtest", "random_forest_backtest", "gradient_boosting_backtest"):
+        monkeypatch.setattr(models, name, backtest)
+    assert models.model_comparison(rows).count() == 5
+    assert len(given) == 5
+    assert not any(_works_out(table, "Project") for table in given)
+
+
 def test_smoothing_sweep_counts_its_stored_rows(spark, small):
     from formcast import jobs
 
